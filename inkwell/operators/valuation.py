@@ -26,7 +26,8 @@ def units_and_value(lines: DataFrame, t: Tables, keys: Sequence[str], price: str
     when nothing is summed) and ``value`` = sum of qty x the book's ``price``,
     where a line with NULL qty, NULL or unknown book, or NULL price adds
     nothing (NULL when nothing is added). With no keys, one row always."""
-    per_book = lines.groupBy(*keys, "book_id").agg(F.sum("qty").alias("_units"))
+    group = [*keys, "book_id"] if "book_id" not in keys else list(keys)
+    per_book = lines.groupBy(*group).agg(F.sum("qty").alias("_units"))
     prices = books(t).select("book_id", F.col(price).alias("_price"))
     priced = per_book.join(prices, "book_id", "left")
     return priced.groupBy(*keys).agg(

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkwell.operators import history as H
 from inkwell.operators import reports as R
 from inkwell.sources.tables import Tables
 
@@ -128,3 +129,53 @@ def labelled_report_lines(spark: SparkSession, root: str) -> DataFrame:
         "publisher_stock": R.publisher_stock(t, PUBLISHER),
         "yearly_stock_after_sales": R.yearly_stock_after_sales(t, REPORT_YEAR),
     })
+
+
+# --- history -----------------------------------------------------------------------------------
+
+def monthly_book_units(spark: SparkSession, root: str) -> DataFrame:
+    return H.monthly_book_units(_t(spark, root))
+
+
+def top_books_each_month(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return H.top_books_each_month(_t(spark, root), n)
+
+
+def daily_sales_series(spark: SparkSession, root: str) -> DataFrame:
+    return H.daily_sales_series(_t(spark, root))
+
+
+def yearly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return H.yearly_summary(_t(spark, root))
+
+
+def employee_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return H.employee_monthly_revenue(_t(spark, root))
+
+
+def top_employees_each_year(spark: SparkSession, root: str, n: int = 4) -> DataFrame:
+    return H.top_employees_each_year(_t(spark, root), n)
+
+
+def publisher_yearly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return H.publisher_yearly_revenue(_t(spark, root))
+
+
+def book_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return H.book_stock_ledger(_t(spark, root))
+
+
+def supplier_monthly_purchases(spark: SparkSession, root: str) -> DataFrame:
+    return H.supplier_monthly_purchases(_t(spark, root))
+
+
+def birthday_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return H.birthday_calendar(_t(spark, root))
+
+
+def inactive_customers(spark: SparkSession, root: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    return H.inactive_customers(_t(spark, root), as_of)
+
+
+def late_entered_invoices(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return H.late_entered_invoices(_t(spark, root), days)
