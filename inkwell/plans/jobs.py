@@ -12,10 +12,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from inkwell.functions.dates import date_lit
 from inkwell.operators import history as H
+from inkwell.operators import maintenance as M
+from inkwell.operators import mutations as MU
 from inkwell.operators import reports as R
-from inkwell.sources.tables import Tables
+from inkwell.plans.workspace import run_folder
+from inkwell.sources.schemas import DERIVED_COLUMNS
+from inkwell.sources.snapshots import SnapshotStore, write_new
+from inkwell.sources.tables import Tables, distinct_rows
 
 # --- standard parameters ---------------------------------------------------------------------
 REPORT_YEAR = 2014
@@ -179,3 +186,171 @@ def inactive_customers(spark: SparkSession, root: str, as_of: dt.date | str = AS
 
 def late_entered_invoices(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return H.late_entered_invoices(_t(spark, root), days)
+
+
+# --- mutations and snapshots -------------------------------------------------------------------
+
+def _store(spark: SparkSession, job: str) -> SnapshotStore:
+    return SnapshotStore(spark, run_folder(spark, job))
+
+
+def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
+    return write_new(df, run_folder(spark, job))
+
+
+def add_derived_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier list with the nullable total columns, added to the stored
+    table definition of a copy of the list: rows written before the change
+    stay readable and read NULL in the new columns."""
+    t = _t(spark, root)
+    folder = run_folder(spark, "add_derived_columns")
+    t.supplier_list.write.parquet(folder)
+    name = "supplier_list_" + folder.rsplit("/", 1)[-1]
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=t.supplier_list.schema)
+    columns = ", ".join(f"{c} {dtype.simpleString()}" for c, dtype in DERIVED_COLUMNS["supplier_list"])
+    spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
+    return spark.table(name)
+
+
+def apply_sale_detail_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    store = _store(spark, "apply_sale_detail_changes")
+    version = store.commit({"sale_details": MU.apply_changes(t.sale_details, t.sale_detail_changes,
+                                                           ["sale_id", "line_no"])})
+    return store.read("sale_details", version)
+
+
+def apply_sale_header_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "apply_sale_header_changes",
+                    MU.apply_changes(t.sale_headers, t.sale_header_changes, ["sale_id"]))
+
+
+def apply_purchase_detail_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "apply_purchase_detail_changes",
+                    MU.apply_changes(t.purchase_details, t.purchase_detail_changes, ["purchase_id", "line_no"]))
+
+
+def snapshot_change_set(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    before = distinct_rows(t.sale_details, "sale_details")
+    after = MU.apply_changes(t.sale_details, t.sale_detail_changes, ["sale_id", "line_no"])
+    return MU.change_set(before, after)
+
+
+def _delete_customer_sales(spark: SparkSession, root: str, customer_id: int) -> tuple[SnapshotStore, str]:
+    t = _t(spark, root)
+    headers, lines = MU.cascade_delete(t.sale_headers, distinct_rows(t.sale_details, "sale_details"),
+                                      ["sale_id"], F.col("customer_id") == F.lit(customer_id))
+    store = _store(spark, "delete_customer_sales")
+    return store, store.commit({"sale_details": lines, "sale_headers": headers})
+
+
+def cascade_delete_customer_lines(spark: SparkSession, root: str, customer_id: int = CUSTOMER) -> DataFrame:
+    store, version = _delete_customer_sales(spark, root, customer_id)
+    return store.read("sale_details", version)
+
+
+def cascade_delete_customer_invoices(spark: SparkSession, root: str, customer_id: int = CUSTOMER) -> DataFrame:
+    store, version = _delete_customer_sales(spark, root, customer_id)
+    return store.read("sale_headers", version)
+
+
+def delete_sale_invoices_with_lines(spark: SparkSession, root: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
+    t = _t(spark, root)
+    headers, lines = MU.cascade_delete(t.sale_headers, distinct_rows(t.sale_details, "sale_details"),
+                                      ["sale_id"], F.col("sale_date") == date_lit(day))
+    store = _store(spark, "delete_sale_invoices_with_lines")
+    version = store.commit({"sale_details": lines, "sale_headers": headers})
+    return store.read("sale_details", version)
+
+
+def delete_customers_born_on(spark: SparkSession, root: str, day: dt.date | str = CUSTOMER_BIRTH_DATE) -> DataFrame:
+    t = _t(spark, root)
+    return MU.delete_where(t.customer_accounts, F.col("birth_date") == date_lit(day))
+
+
+def update_customer_birth_date(spark: SparkSession, root: str, customer_id: int = CUSTOMER,
+                               day: dt.date | str = CUSTOMER_BIRTH_DATE) -> DataFrame:
+    t = _t(spark, root)
+    nxt = MU.update_where(t.customer_accounts, F.col("customer_id") == F.lit(customer_id),
+                         {"birth_date": date_lit(day)})
+    return _written(spark, "update_customer_birth_date", nxt)
+
+
+def append_sale_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Append the invoices inserted by the header change feed, given without
+    channel and entry time, to a copy of the header table."""
+    t = _t(spark, root)
+    folder = run_folder(spark, "append_sale_invoices")
+    t.sale_headers.write.parquet(folder)
+    current = spark.read.schema(t.sale_headers.schema).parquet(folder)
+    new = (M.inserted_images(t.sale_header_changes)
+           .select("sale_id", "employee_id", "customer_id", "sale_date")
+           .dropDuplicates(["sale_id"]).join(current.select("sale_id"), "sale_id", "left_anti"))
+    MU.insert_rows(t.sale_headers.limit(0), new).write.mode("append").parquet(folder)
+    return spark.read.schema(t.sale_headers.schema).parquet(folder)
+
+
+# --- maintenance -------------------------------------------------------------------------------
+
+def backfill_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "backfill_supplier_totals", M.backfill_supplier_totals(_t(spark, root)))
+
+
+def maintain_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "maintain_supplier_totals", M.maintain_supplier_totals(t, t.purchase_detail_changes))
+
+
+def supplier_totals_whole_dong(spark: SparkSession, root: str) -> DataFrame:
+    return M.supplier_totals_whole_dong(_t(spark, root))
+
+
+def stamp_line_prices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "stamp_line_prices", M.stamp_line_prices(t, t.sale_detail_changes))
+
+
+def count_new_customer_invoices(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "count_new_customer_invoices", M.count_new_customer_invoices(t, t.sale_header_changes))
+
+
+def maintain_customer_invoice_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "maintain_customer_invoice_counts",
+                    M.maintain_customer_invoice_counts(t, t.sale_header_changes))
+
+
+def maintain_invoice_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "maintain_invoice_item_counts",
+                    M.maintain_invoice_item_counts(t, t.sale_header_changes, t.sale_detail_changes))
+
+
+def customer_invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "customer_invoice_totals", M.customer_invoice_totals(_t(spark, root)))
+
+
+def refresh_employee_sales_counts(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                                  month: int = REPORT_MONTH) -> DataFrame:
+    return _written(spark, "refresh_employee_sales_counts",
+                    M.refresh_employee_sales_counts(_t(spark, root), year, month))
+
+
+def refresh_employee_purchase_counts(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                                     month: int = REPORT_MONTH) -> DataFrame:
+    return _written(spark, "refresh_employee_purchase_counts",
+                    M.refresh_employee_purchase_counts(_t(spark, root), year, month))
+
+
+def employee_monthly_invoice_total(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                                   month: int = REPORT_MONTH) -> DataFrame:
+    return M.employee_monthly_invoice_total(_t(spark, root), year, month)
+
+
+def top_employees_by_invoices(spark: SparkSession, root: str, year: int = REPORT_YEAR,
+                              month: int = REPORT_MONTH) -> DataFrame:
+    return M.top_employees_by_invoices(M.refresh_employee_purchase_counts(_t(spark, root), year, month))
