@@ -18,11 +18,12 @@ from inkwell.functions.dates import date_lit
 from inkwell.operators import history as H
 from inkwell.operators import maintenance as M
 from inkwell.operators import mutations as MU
+from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
 from inkwell.plans.workspace import run_folder
 from inkwell.sources.schemas import DERIVED_COLUMNS
 from inkwell.sources.snapshots import SnapshotStore, write_new
-from inkwell.sources.tables import Tables, distinct_rows
+from inkwell.sources.tables import Tables, distinct_rows, read_table
 
 # --- standard parameters ---------------------------------------------------------------------
 REPORT_YEAR = 2014
@@ -354,3 +355,40 @@ def employee_monthly_invoice_total(spark: SparkSession, root: str, year: int = R
 def top_employees_by_invoices(spark: SparkSession, root: str, year: int = REPORT_YEAR,
                               month: int = REPORT_MONTH) -> DataFrame:
     return M.top_employees_by_invoices(M.refresh_employee_purchase_counts(_t(spark, root), year, month))
+
+
+# --- data quality ------------------------------------------------------------------------------
+
+def clean_sale_details(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines written as a table, orphan lines to a quarantine table.
+    Both inputs are read with their declared schemas and checked first."""
+    t = Tables({"sale_details": read_table(spark, root, "sale_details", verify=True),
+                "sale_headers": read_table(spark, root, "sale_headers", verify=True)}, spark=spark, root=root)
+    folder = run_folder(spark, "clean_sale_details")
+    Q.orphan_sale_details(t).write.parquet(f"{folder}/orphans")
+    return write_new(Q.clean_sale_details(t), f"{folder}/sale_details")
+
+
+def quarantine_sale_details(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "quarantine_sale_details", Q.quarantine_sale_details(_t(spark, root)))
+
+
+def quarantine_purchase_details(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "quarantine_purchase_details", Q.quarantine_purchase_details(_t(spark, root)))
+
+
+def clean_book_catalog(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables({"book_catalog": read_table(spark, root, "book_catalog", verify=True)}, spark=spark, root=root)
+    return _written(spark, "clean_book_catalog", Q.clean_book_catalog(t))
+
+
+def validate_book_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "validate_book_catalog", Q.validate_book_catalog(_t(spark, root)))
+
+
+def catalog_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.catalog_duplicate_report(_t(spark, root))
+
+
+def late_change_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_change_report(read_table(spark, root, "sale_detail_changes"))
