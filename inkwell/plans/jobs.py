@@ -21,9 +21,10 @@ from inkwell.operators import mutations as MU
 from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
 from inkwell.plans.workspace import run_folder
-from inkwell.sources.schemas import DERIVED_COLUMNS
+from inkwell.sources.schemas import DERIVED_COLUMNS, SCHEMAS
 from inkwell.sources.snapshots import SnapshotStore, write_new
-from inkwell.sources.tables import Tables, distinct_rows, read_table
+from inkwell.sources.tables import Tables, distinct_rows, read_table, table_path
+from inkwell.streaming import jobs as S
 
 # --- standard parameters ---------------------------------------------------------------------
 REPORT_YEAR = 2014
@@ -392,3 +393,63 @@ def catalog_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_change_report(read_table(spark, root, "sale_detail_changes"))
+
+
+# --- streaming ---------------------------------------------------------------------------------
+
+def _feed(root: str, feed: str) -> str:
+    """The feed's files as a stream source path (a glob, so a table stored as
+    one file and a table stored as a folder of files both work)."""
+    return table_path(root, feed) + "*"
+
+
+def stream_supplier_totals(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_supplier_totals")
+    S.run_supplier_totals(spark, _t(spark, root), _feed(root, "purchase_detail_changes"), folder).awaitTermination()
+    return S.read_supplier_totals(spark, folder)
+
+
+def stream_customer_invoice_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_customer_invoice_counts")
+    S.run_customer_invoice_counts(spark, _t(spark, root), _feed(root, "sale_header_changes"),
+                                  folder).awaitTermination()
+    return S.read_customer_invoice_counts(spark, folder)
+
+
+def stream_employee_monthly_invoices(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_employee_monthly_invoices")
+    S.run_employee_monthly_invoices(spark, _t(spark, root), _feed(root, "sale_header_changes"),
+                                    folder).awaitTermination()
+    return S.read_employee_monthly_invoices(spark, folder)
+
+
+def stream_invoice_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_invoice_item_counts")
+    S.run_invoice_item_counts(spark, _t(spark, root), _feed(root, "sale_detail_changes"), folder).awaitTermination()
+    return S.read_invoice_item_counts(spark, folder)
+
+
+def stream_daily_book_net_units(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_daily_book_net_units")
+    S.run_daily_book_net_units(spark, _feed(root, "sale_detail_changes"), folder).awaitTermination()
+    return S.read_daily_book_net_units(spark, folder)
+
+
+def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_hourly_change_counts")
+    feeds = ("sale_header_changes", "sale_detail_changes", "purchase_detail_changes")
+    for feed in feeds:
+        S.run_change_images(spark, _feed(root, feed), feed, folder).awaitTermination()
+    return S.hourly_change_counts(spark, folder, feeds)
+
+
+def stream_line_prices(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_line_prices")
+    S.run_line_prices(spark, _t(spark, root), _feed(root, "sale_detail_changes"), folder).awaitTermination()
+    return S.read_sink(spark, folder, S.LINE_PRICES)
+
+
+def ingest_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "ingest_change_feed")
+    S.run_ingest(spark, _feed(root, "sale_detail_changes"), "sale_detail_changes", folder).awaitTermination()
+    return S.read_sink(spark, folder, SCHEMAS["sale_detail_changes"])
