@@ -32,7 +32,7 @@ def value_text(col: str | Column, dtype: T.DataType) -> Column:
     exactly two decimals, no grouping); NULL, zero and negative values as '0'."""
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, T.DecimalType):
-        text = F.format_string("%.2f", c.cast(T.DecimalType(38, 2)))
+        text = c.cast(T.DecimalType(38, 2)).cast("string")
     else:
         text = c.cast("string")
     return F.when(c > 0, text).otherwise(F.lit("0"))

@@ -20,6 +20,7 @@ from inkwell.operators import maintenance as M
 from inkwell.operators import mutations as MU
 from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
+from inkwell.plans import sql_functions as SQL
 from inkwell.plans.workspace import run_folder
 from inkwell.sources.schemas import DERIVED_COLUMNS, SCHEMAS
 from inkwell.sources.snapshots import SnapshotStore, write_new
@@ -453,3 +454,23 @@ def ingest_change_feed(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "ingest_change_feed")
     S.run_ingest(spark, _feed(root, "sale_detail_changes"), "sale_detail_changes", folder).awaitTermination()
     return S.read_sink(spark, folder, SCHEMAS["sale_detail_changes"])
+
+
+# --- SQL surface -------------------------------------------------------------------------------
+
+def sql_yearly_purchase_cost_function(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    SQL.register_tables(_t(spark, root))
+    SQL.register_functions(spark)
+    return SQL.yearly_purchase_cost_call(spark, year)
+
+
+def sql_best_selling_books_function(spark: SparkSession, root: str, month: int = REPORT_MONTH,
+                                    year: int = REPORT_YEAR) -> DataFrame:
+    SQL.register_tables(_t(spark, root))
+    SQL.register_functions(spark)
+    return SQL.best_selling_books_call(spark, month, year)
+
+
+def sql_daily_sales_summary_call(spark: SparkSession, root: str, day: str = "2014-8-11") -> DataFrame:
+    SQL.register_tables(_t(spark, root))
+    return SQL.daily_sales_summary_call(spark, day)
