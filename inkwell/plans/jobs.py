@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions.dates import date_lit
+from inkwell.operators import baskets as B
+from inkwell.operators import estimates as E
 from inkwell.operators import history as H
 from inkwell.operators import maintenance as M
+from inkwell.operators import models as MO
 from inkwell.operators import mutations as MU
 from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
@@ -474,3 +477,43 @@ def sql_best_selling_books_function(spark: SparkSession, root: str, month: int =
 def sql_daily_sales_summary_call(spark: SparkSession, root: str, day: str = "2014-8-11") -> DataFrame:
     SQL.register_tables(_t(spark, root))
     return SQL.daily_sales_summary_call(spark, day)
+
+
+# --- estimates and baskets ---------------------------------------------------------------------
+
+def approx_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return E.approx_buyers_by_month(_t(spark, root))
+
+
+def invoice_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return E.invoice_value_quantiles(_t(spark, root))
+
+
+def approx_top_books(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    return E.approx_top_books(_t(spark, root), n)
+
+
+def frequent_book_sets(spark: SparkSession, root: str, min_share: float = 0.002) -> DataFrame:
+    return B.frequent_book_sets(_t(spark, root), min_share)
+
+
+def book_pair_counts(spark: SparkSession, root: str, min_invoices: int = 20) -> DataFrame:
+    return B.book_pair_counts(_t(spark, root), min_invoices)
+
+
+# --- models ------------------------------------------------------------------------------------
+
+def book_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    return MO.book_sales_trend(_t(spark, root))
+
+
+def book_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return MO.book_demand_forecast(_t(spark, root))
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return MO.customer_segments(_t(spark, root))
+
+
+def book_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return MO.book_recommendations(_t(spark, root), k)
