@@ -23,6 +23,7 @@ from inkwell.operators import models as MO
 from inkwell.operators import mutations as MU
 from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
+from inkwell.plans import nightly as N
 from inkwell.plans import sql_functions as SQL
 from inkwell.plans.workspace import run_folder
 from inkwell.sources.schemas import DERIVED_COLUMNS, SCHEMAS
@@ -517,3 +518,9 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def book_recommendations(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return MO.book_recommendations(_t(spark, root), k)
+
+
+# --- batch plans -------------------------------------------------------------------------------
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return N.nightly_refresh(spark, root, run_folder(spark, "nightly_refresh"), REPORT_YEAR, REPORT_MONTH, AS_OF)

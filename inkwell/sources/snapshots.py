@@ -3,11 +3,16 @@
 Parquet files are immutable and Spark will not overwrite a table it is still
 reading, so a mutation never rewrites data in place. ``SnapshotStore.commit``
 writes each table of one logical change to a fresh version folder and then
-writes a small commit record; readers resolve the newest committed version,
-so several tables written together (invoice headers and their lines) become
-visible at once, and a failed write leaves the previous version in force.
-All I/O goes through Spark's writers, so the store works on any file system
-Spark can write to.
+writes a small commit record; readers resolve the committed versions, so
+several tables written together (invoice headers and their lines) become
+visible at once, and a failed write leaves the previous state in force.
+
+A commit either replaces a table (``mode="replace"``: the version holds the
+whole next snapshot) or appends to it (``mode="append"``: the version holds
+only new rows, so posting one invoice writes one invoice). A table reads as
+its newest replacing version (or the given base) plus every later append.
+All I/O goes through Spark's readers and writers, so the store works on any
+file system Spark can write to.
 """
 
 from __future__ import annotations
@@ -15,9 +20,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_RECORD = "version string, mode string, tables array<string>"
+
 
 class SnapshotStore:
     """Versioned tables under one root folder."""
@@ -29,31 +37,55 @@ class SnapshotStore:
     def _version_folder(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
-    def commit(self, tables: dict[str, DataFrame]) -> str:
+    def commit(self, tables: dict[str, DataFrame], mode: str = "replace") -> str:
         """Write all tables of one change, then publish them together."""
+        if mode not in ("replace", "append"):
+            raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         folder = self._version_folder(version)
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        record = self.spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>")
+        record = self.spark.createDataFrame([(version, mode, sorted(tables))], _RECORD)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
         return version
 
     def versions(self) -> DataFrame:
-        """Committed versions, one row each, with the tables they hold."""
-        return self.spark.read.schema("version string, tables array<string>").json(f"{self.root}/commits/*")
-
-    def current_version(self, table: str) -> str | None:
-        """The newest committed version holding ``table`` (one value to the driver)."""
-        row = (self.versions().where(F.array_contains("tables", table))
-               .agg(F.max("version").alias("v")).first())
-        return None if row is None else row["v"]
-
-    def read(self, table: str, version: str | None = None) -> DataFrame:
-        v = version or self.current_version(table)
-        if v is None:
+        """Committed versions, one row each, with their mode and tables."""
+        try:
+            return self.spark.read.schema(_RECORD).json(f"{self.root}/commits/*")
+        except AnalysisException:
+            return self.spark.createDataFrame([], _RECORD)
+
+    def _plan(self, table: str) -> tuple[str | None, list[str]]:
+        """The newest replacing version of ``table`` and the appends after it.
+        Only commit records (one small row per commit) reach the driver."""
+        rows = (self.versions().where(F.array_contains("tables", table))
+                .select("version", "mode").orderBy("version").collect())
+        replace, appends = None, []
+        for row in rows:
+            if row["mode"] == "replace":
+                replace, appends = row["version"], []
+            else:
+                appends.append(row["version"])
+        return replace, appends
+
+    def read(self, table: str, version: str | None = None, base: DataFrame | None = None) -> DataFrame:
+        """A table as of ``version`` (a replacing version read alone), or its
+        current state: newest replacing version, or ``base`` when it was never
+        replaced, plus every later append."""
+        if version is not None:
+            return self.spark.read.parquet(f"{self._version_folder(version)}/{table}")
+        replace, appends = self._plan(table)
+        if replace is not None:
+            current = self.spark.read.parquet(f"{self._version_folder(replace)}/{table}")
+        elif base is not None:
+            current = base
+        else:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        return self.spark.read.parquet(f"{self._version_folder(v)}/{table}")
+        for v in appends:
+            current = current.unionByName(self.spark.read.schema(current.schema)
+                                          .parquet(f"{self._version_folder(v)}/{table}"))
+        return current
 
 
 def write_new(df: DataFrame, folder: str) -> DataFrame:
