@@ -194,19 +194,52 @@ def invoice_items_log(folder: str) -> KeyedLog:
     return KeyedLog(f"{folder}/items", ["sale_id"], _schema({"sale_id": T.LongType(), **ITEMS}))
 
 
+LINE_IMAGES = {"present": T.BooleanType(), "qty": T.LongType()}
+
+
+def invoice_lines_log(folder: str) -> KeyedLog:
+    return KeyedLog(f"{folder}/lines", ["sale_id", "line_no"],
+                    _schema({"sale_id": T.LongType(), "line_no": T.IntegerType(), **LINE_IMAGES}))
+
+
 def run_invoice_item_counts(spark: SparkSession, t: Tables, feed_path: str, folder: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Units per sales invoice for the invoices the line feed touches: the
-    snapshot units of the invoice (the base) plus the signed units of its
-    line images, written per batch for the invoices the batch updated."""
-    log = invoice_items_log(folder)
-    if not log.has_base(spark):
-        base = distinct_rows(t.sale_details, "sale_details").groupBy("sale_id").agg(
-            F.sum(F.coalesce("qty", F.lit(0))).cast("long").alias("item_count"))
-        log.write_base(base)
+    """Units per sales invoice for the invoices the line feed touches, after
+    the feed is applied in ascending change_id.
+
+    The stream keeps, per line key, only its last image (the state holds one
+    small row per touched line). Each micro-batch records the last images of
+    the lines it updated in a line log, then recounts the invoices those lines
+    belong to: snapshot lines the feed never touched, plus the last images
+    that are present. Recounting from images instead of adding signed deltas
+    stays exact when an old image in the feed does not match the snapshot
+    row it replaces. Only the touched invoices' snapshot lines are read (a
+    semi join against the batch's few invoice ids).
+    """
+    lines_log = invoice_lines_log(folder)
+    items_log = invoice_items_log(folder)
+    snapshot = distinct_rows(t.sale_details, "sale_details").select(
+        "sale_id", "line_no", F.coalesce("qty", F.lit(0)).cast("long").alias("qty"))
     feed = distinct_feed(read_feed(spark, feed_path, "sale_detail_changes", max_files_per_trigger))
-    deltas = feed.select("sale_id", (F.col("sign") * F.coalesce("qty", F.lit(0))).cast("long").alias("item_count"))
-    return _running_totals(spark, deltas, ["sale_id"], ITEMS, log, folder, available_now, with_base=True)
+    last = feed.groupBy("sale_id", "line_no").agg(F.max_by(
+        F.struct((F.col("sign") == 1).alias("present"), F.col("qty").cast("long").alias("qty")),
+        F.struct("change_id", "sign")).alias("_last"))
+
+    def recount(batch: DataFrame, batch_id: int) -> None:
+        lines_log.write_batch(batch.select("sale_id", "line_no", "_last.present", "_last.qty"), batch_id)
+        touched = batch.select("sale_id").distinct()
+        images = lines_log.read(spark, include_base=False, before_batch=batch_id + 1).join(
+            touched, "sale_id", "left_semi")
+        kept = (snapshot.join(touched, "sale_id", "left_semi")
+                .join(images.select("sale_id", "line_no"), ["sale_id", "line_no"], "left_anti"))
+        present = images.where(F.col("present")).select("sale_id", F.coalesce("qty", F.lit(0)).alias("qty"))
+        units = kept.select("sale_id", "qty").unionByName(present).groupBy("sale_id").agg(
+            F.sum("qty").alias("_units"))
+        counts = touched.join(units, "sale_id", "left").select(
+            "sale_id", F.coalesce("_units", F.lit(0)).cast("long").alias("item_count"))
+        items_log.write_batch(counts, batch_id)
+
+    return _start(last, folder, "update", available_now, foreach=recount)
 
 
 def read_invoice_item_counts(spark: SparkSession, folder: str) -> DataFrame:
