@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +38,26 @@ class SnapshotStore:
     def _version_folder(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
-    def commit(self, tables: dict[str, DataFrame], mode: str = "replace") -> str:
-        """Write all tables of one change, then publish them together."""
+    def commit(self, tables: dict[str, DataFrame], mode: str = "replace", parallel: int = 4) -> str:
+        """Write all tables of one change, then publish them together.
+
+        The tables are independent Spark jobs, so up to ``parallel`` of them
+        are submitted at once and share the cluster's cores; the commit
+        record is written only after every table was written, and any failed
+        write raises before it.
+        """
         if mode not in ("replace", "append"):
             raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         folder = self._version_folder(version)
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
+            for _ in pool.map(write, tables.items()):
+                pass
         record = self.spark.createDataFrame([(version, mode, sorted(tables))], _RECORD)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
         return version
