@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,3 +27,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A folder no other run uses, for one run of one job."""
     return f"{shared_root(spark)}/inkwell/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder under the session's shared
+    checkpoint folder and read back, so later stages (and retries after a
+    lost executor) start from the written data instead of recomputing its
+    whole lineage."""
+    folder = run_folder(df.sparkSession, f"stages/{name}")
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
