@@ -1,14 +1,19 @@
 """The nightly batch: clean the extracts, apply the change feeds, refresh the
 derived columns and write the reports.
 
-The next snapshot is written first, in one commit, and the reports are then
-computed from what was written, which cuts the lineage between the two
-halves; the reports are committed together afterwards.
+The invoice and line extracts are first staged once: exact repeats removed
+and written bucketed by invoice id, so every later step that groups lines by
+their key or joins them to their headers reads co-partitioned data and
+shuffles neither side. The next snapshot is then written in one commit, and
+the reports are computed from what was written, which cuts the lineage
+between the two halves; the reports are committed together afterwards.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +24,46 @@ from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
 from inkwell.operators.mutations import apply_changes
 from inkwell.sources.snapshots import SnapshotStore
-from inkwell.sources.tables import Tables, read_table
+from inkwell.sources.schemas import KEYS
+from inkwell.sources.tables import Tables, distinct_rows, read_table
 
 RAW = ("book_catalog", "sale_headers", "sale_details", "purchase_headers", "purchase_details",
        "sale_header_changes", "sale_detail_changes", "purchase_detail_changes", "customer_accounts",
        "supplier_list", "staff", "publisher_list")
 
 
+# Invoice tables staged bucketed by their invoice id, and whether their exact
+# repeats are dropped while staging (every job drops them from lines anyway).
+STAGED = {
+    "sale_headers": ("sale_id", False),
+    "sale_details": ("sale_id", True),
+    "purchase_headers": ("purchase_id", False),
+    "purchase_details": ("purchase_id", True),
+}
+
+
+def stage_inputs(raw: Tables, folder: str, buckets: int) -> Tables:
+    """The bundle with its invoice tables written bucketed by invoice id into
+    ``folder`` (one external table each in the session catalog). Repartitioning
+    on the bucket column first makes one file per bucket."""
+    spark = raw.spark
+    token = uuid.uuid4().hex[:12]
+
+    def stage(item: tuple[str, tuple[str, bool]]) -> tuple[str, str]:
+        name, (key, dedupe) = item
+        df = distinct_rows(raw.table(name), name) if dedupe else raw.table(name)
+        table = f"staged_{name}_{token}"
+        (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*KEYS[name])
+         .option("path", f"{folder}/{name}").saveAsTable(table))
+        return name, table
+
+    staged = raw
+    with ThreadPoolExecutor(max_workers=len(STAGED)) as pool:
+        for name, table in pool.map(stage, STAGED.items()):
+            staged = staged.with_table(name, spark.table(table))
+    return staged
+
+
 def next_snapshot(t: Tables, year: int, month: int) -> dict[str, DataFrame]:
     """Every table of the next snapshot, with its derived columns current."""
     headers = apply_changes(t.sale_headers, t.sale_header_changes, ["sale_id"])
@@ -59,15 +97,19 @@ def reports(t: Tables, as_of: dt.date) -> dict[str, DataFrame]:
 
 
 def nightly_refresh(spark: SparkSession, root: str, out: str, year: int, month: int,
-                    as_of: dt.date) -> DataFrame:
+                    as_of: dt.date, buckets: int | None = None) -> DataFrame:
     """Run the batch from the extracts under ``root`` into the store at
-    ``out``; returns one row per written table with its row count."""
+    ``out``; returns one row per written table with its row count.
+    ``buckets`` (default: the session's shuffle partitions) is the bucket
+    count of the staged invoice tables."""
     raw = Tables({name: read_table(spark, root, name, verify=True) for name in RAW}, spark=spark, root=root)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = stage_inputs(raw, f"{out}/staging", buckets)
     store = SnapshotStore(spark, out)
-    snapshot = next_snapshot(raw, year, month)
+    snapshot = next_snapshot(staged, year, month)
     version = store.commit(snapshot)
     written = {name: store.read(name, version) for name in snapshot}
-    fresh = raw
+    fresh = staged
     for name in ("book_catalog", "sale_details", "sale_headers", "purchase_details", "customer_accounts"):
         fresh = fresh.with_table(name, written[name])
     report_version = store.commit(reports(fresh, as_of))
