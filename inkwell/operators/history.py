@@ -18,7 +18,7 @@ from inkwell.functions.dates import DateLike, month_start, to_date_value
 from inkwell.functions.money import amount
 from inkwell.operators.ranking import top_n_per_group
 from inkwell.operators.valuation import units_and_value
-from inkwell.sources.tables import Tables, books, purchase_lines, sales_lines
+from inkwell.sources.tables import Tables, books, distinct_rows, purchase_lines, sales_lines
 
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
@@ -165,3 +165,29 @@ def late_entered_invoices(t: Tables, days: int = 7) -> DataFrame:
     return h.where(F.col("created_at") >= due).select(
         "sale_id", "sale_date", "created_at",
         F.datediff(F.to_date("created_at"), F.col("sale_date")).cast("int").alias("delay_days"))
+
+
+def book_returns_by_month(t: Tables) -> DataFrame:
+    """Returns per book per calendar month of the sale date: the number of
+    distinct lines with a negative qty (a return) on existing invoices, and
+    the units they give back. The qty filter runs on the raw lines before the
+    join, which is safe because repeated lines are exact copies."""
+    returned = t.sale_details.where((F.col("qty") < 0) & F.col("book_id").isNotNull())
+    lines = sales_lines(t.with_table("sale_details", returned))
+    return lines.groupBy("book_id", month_start("sale_date").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("return_lines"),
+        (-F.sum("qty")).cast("long").alias("units_returned"))
+
+
+def supplier_entry_delays(t: Tables, days: int = 7) -> DataFrame:
+    """Per supplier and month of the purchase date: purchase invoices, those
+    entered at or after the start of purchase_date + ``days``, and the mean
+    and largest delay between purchase date and entry date in whole days."""
+    h = distinct_rows(t.purchase_headers, "purchase_headers").where(F.col("supplier_id").isNotNull())
+    delay = F.datediff(F.to_date("created_at"), F.col("purchase_date"))
+    due = F.date_add("purchase_date", int(days)).cast("timestamp_ntz")
+    return h.groupBy("supplier_id", month_start("purchase_date").alias("month")).agg(
+        F.count("purchase_id").cast("long").alias("invoices"),
+        F.sum(F.when(F.col("created_at") >= due, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("late_invoices"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).cast("int").alias("max_delay_days"))

@@ -195,6 +195,14 @@ def late_entered_invoices(spark: SparkSession, root: str, days: int = 7) -> Data
     return H.late_entered_invoices(_t(spark, root), days)
 
 
+def book_returns_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return H.book_returns_by_month(_t(spark, root))
+
+
+def supplier_entry_delays(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return H.supplier_entry_delays(_t(spark, root), days)
+
+
 # --- mutations and snapshots -------------------------------------------------------------------
 
 def _store(spark: SparkSession, job: str) -> SnapshotStore:
