@@ -11,7 +11,9 @@ like any other and no watermark is needed, and nothing is ever dropped. A
 ``foreachBatch`` sink turns the running deltas of the keys a batch updated
 into absolute values (snapshot base + running delta) and writes them to the
 batch's own folder of a ``KeyedLog``; replaying a batch rewrites the same
-folder. Row-level outputs (stamped lines, the ingested feed) go to Parquet
+folder. Units per invoice are the exception: they must follow the last image
+of each line, so that job keeps the last image per line key instead and
+recounts the invoices each batch touches. Row-level outputs (stamped lines, the ingested feed) go to Parquet
 file sinks, whose commit log makes them exactly-once.
 """
 
