@@ -4,6 +4,8 @@ Both are mined with Spark's parallel FP-Growth over invoice baskets. FP-Growth
 compresses the baskets into prefix trees partitioned by item and never
 enumerates the pairs of a basket, so a best-seller present on a large share
 of invoices does not multiply the data the way a self-join of lines would.
+The baskets are written once under the checkpoint folder: the basket count
+and every FP-Growth pass read that copy instead of regrouping the lines.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkwell.plans.workspace import checkpointed
 from inkwell.sources.tables import Tables, sales_lines
 
 
@@ -42,10 +45,9 @@ def _empty(spark, schema: str) -> DataFrame:
 def frequent_book_sets(t: Tables, min_share: float = 0.002) -> DataFrame:
     """Every set of two or more books contained in at least ``min_share`` of
     the baskets that hold two or more books."""
-    b = baskets(t).cache()
+    b = checkpointed(baskets(t), "baskets")
     n = b.count()
     if n == 0:
-        b.unpersist()
         return _empty(t.spark, "books array<string>, baskets bigint")
     min_count = max(1, math.ceil(Decimal(str(min_share)) * n))
     sets = _mine(b, min_count, n).where(F.size("items") >= 2)
@@ -56,10 +58,9 @@ def frequent_book_sets(t: Tables, min_share: float = 0.002) -> DataFrame:
 def book_pair_counts(t: Tables, min_invoices: int = 20) -> DataFrame:
     """Pairs of different books that appear together on at least
     ``min_invoices`` invoices, with book_a < book_b."""
-    b = baskets(t).cache()
+    b = checkpointed(baskets(t), "baskets")
     n = b.count()
     if n == 0:
-        b.unpersist()
         return _empty(t.spark, "book_a string, book_b string, invoices bigint")
     pairs = _mine(b, int(min_invoices), n).where(F.size("items") == 2)
     ordered = pairs.select(F.array_sort("items").alias("p"), "freq")
