@@ -451,8 +451,10 @@ def stream_daily_book_net_units(spark: SparkSession, root: str) -> DataFrame:
 def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream_hourly_change_counts")
     feeds = ("sale_header_changes", "sale_detail_changes", "purchase_detail_changes")
-    for feed in feeds:
-        S.run_change_images(spark, _feed(root, feed), feed, folder).awaitTermination()
+    # the three feeds are independent streams with their own checkpoints, so they run side by side
+    running = [S.run_change_images(spark, _feed(root, feed), feed, folder) for feed in feeds]
+    for query in running:
+        query.awaitTermination()
     return S.hourly_change_counts(spark, folder, feeds)
 
 
