@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm.rows import read_table
+from inkwell.llm.rows import packed, read_table
 
 #: The vocabulary's own way to cut text: contractions, then words, numbers and marks with the
 #: space before them, then white space.
@@ -144,9 +144,9 @@ def _vocabulary(path: str | None) -> str:
 
 
 def encoded_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """(doc_id, ids, decoded): the tokens of every document and their bytes."""
+    """(row, ids, decoded): every document, its tokens, and the bytes they stand for."""
     encode, decode = coder(docs.sparkSession, _vocabulary(path))
-    return docs.select("doc_id", encode("text").alias("ids")).withColumn("decoded", decode("ids"))
+    return packed(docs).withColumn("ids", encode("row.text")).withColumn("decoded", decode("ids"))
 
 
 def _digest(value: Column) -> Column:
@@ -155,6 +155,6 @@ def _digest(value: Column) -> Column:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Number of tokens, and digests of the ids and of the decoded text."""
-    return encoded_documents(read_table(spark, root, "documents")).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return encoded_documents(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "row.doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _digest(F.array_join("ids", " ").cast("binary")).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
