@@ -110,10 +110,11 @@ def judged(measures: DataFrame, limits: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns only.
 
-    The limits are written first; they are a row per group, so Spark sees
-    their size and joins them to the texts without moving the texts."""
+    Documents are written with their measures, so these are computed once and
+    never move in a shuffle: the limits are a row per group, which Spark sees
+    from the size of their table."""
     rows = packed(docs).withColumns({"lang": F.col("row.lang"), "source": F.col("row.source")})
-    measures = measured(rows, F.col("row.text"))
+    measures = checkpointed(measured(rows, F.col("row.text")), "quality-measures")
     limits = checkpointed(group_limits(measures.drop("row")), "quality-limits")
     return unpacked(judged(measures, limits).where("kept"))
 
