@@ -70,7 +70,9 @@ def month_start(col: str | Column) -> Column:
 def hour_start(col: str | Column) -> Column:
     """Start of the hour of a timestamp without time zone, kept without zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("hour", c).cast("timestamp_ntz")
+    # date_trunc would go through the session's time zone and its clock changes.
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.date_part(F.lit("SECOND"), c))
+    return (c - past).cast("timestamp_ntz")
 
 
 def birth_matches(col: str | Column, day: DateLike, match: str = "date") -> Column:

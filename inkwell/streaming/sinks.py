@@ -40,11 +40,10 @@ class KeyedLog:
         return f"{self.folder}/batches/batch={int(batch_id)}"
 
     def has_base(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.schema(self.schema).parquet(self.base_folder).limit(0).collect()
-            return True
-        except AnalysisException:
-            return False
+        """Whether the base was written to its end: a crash leaves a folder
+        without the marker that Spark's writers add last."""
+        marker = spark._jvm.org.apache.hadoop.fs.Path(f"{self.base_folder}/_SUCCESS")
+        return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
     def write_base(self, df: DataFrame) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self.base_folder)
