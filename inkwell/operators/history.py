@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.dates import DateLike, month_start, to_date_value
@@ -191,3 +191,13 @@ def supplier_entry_delays(t: Tables, days: int = 7) -> DataFrame:
         F.sum(F.when(F.col("created_at") >= due, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("late_invoices"),
         F.avg(delay).alias("mean_delay_days"),
         F.max(delay).cast("int").alias("max_delay_days"))
+
+
+def customer_cohort_retention(t: Tables) -> DataFrame:
+    """Customers who buy in each month after the month of their first purchase."""
+    months = t.sale_headers.where("customer_id IS NOT NULL AND sale_date IS NOT NULL").groupBy("customer_id").agg(
+        F.collect_set(month_start("sale_date")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    return counts.withColumn("cohort_size", F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month")))

@@ -10,6 +10,7 @@ under the session's shared checkpoint folder and return the written data.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ from inkwell.operators import models as MO
 from inkwell.operators import mutations as MU
 from inkwell.operators import quality as Q
 from inkwell.operators import reports as R
+from inkwell.operators import stock as ST
+from inkwell.operators import versions as V
 from inkwell.plans import nightly as N
 from inkwell.plans import sql_functions as SQL
-from inkwell.plans.workspace import run_folder
-from inkwell.sources.schemas import DERIVED_COLUMNS, SCHEMAS
+from inkwell.plans.workspace import checkpointed, run_folder
+from inkwell.sources.schemas import DERIVED_COLUMNS, FEEDS, KEYS, SCHEMAS
 from inkwell.sources.snapshots import SnapshotStore, write_new
 from inkwell.sources.tables import Tables, distinct_rows, read_table, table_path
 from inkwell.streaming import jobs as S
@@ -213,18 +216,37 @@ def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
     return write_new(df, run_folder(spark, job))
 
 
-def add_derived_columns(spark: SparkSession, root: str) -> DataFrame:
-    """Supplier list with the nullable total columns, added to the stored
-    table definition of a copy of the list: rows written before the change
-    stay readable and read NULL in the new columns."""
-    t = _t(spark, root)
-    folder = run_folder(spark, "add_derived_columns")
-    t.supplier_list.write.parquet(folder)
-    name = "supplier_list_" + folder.rsplit("/", 1)[-1]
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=t.supplier_list.schema)
-    columns = ", ".join(f"{c} {dtype.simpleString()}" for c, dtype in DERIVED_COLUMNS["supplier_list"])
+def _with_derived_columns(t: Tables, table: str) -> DataFrame:
+    """A copy of a table whose stored definition has the table's derived columns
+    added: rows written before the change stay readable and read NULL in them."""
+    spark, folder = t.spark, run_folder(t.spark, f"derived_columns/{table}")
+    t.table(table).write.parquet(folder)
+    name = f"{table}_" + folder.rsplit("/", 1)[-1]
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=t.table(table).schema)
+    columns = ", ".join(f"{c} {dtype.simpleString()}" for c, dtype in DERIVED_COLUMNS[table])
     spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
-    return spark.table(name)
+    schema = spark.table(name).schema
+    spark.sql(f"DROP TABLE {name}")  # the definition only; the data lie at a path of their own
+    return spark.read.schema(schema).parquet(folder)
+
+
+def add_derived_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The supplier list with its nullable total columns."""
+    return _with_derived_columns(_t(spark, root), "supplier_list")
+
+
+def add_sales_and_staff_derived_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The derived columns added to accounts, invoices, staff and lines, with the rows that have none yet."""
+    t, reports = _t(spark, root), []
+    for table in ("customer_accounts", "sale_headers", "staff", "sale_details"):
+        added = [c for c, _ in DERIVED_COLUMNS[table]]
+        counts = _with_derived_columns(t, table).agg(
+            F.count(F.lit(1)).alias("row_count"), *[F.count_if(F.col(c).isNull()).alias(c) for c in added])
+        each = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(dtype.simpleString()).alias("column_type"), "row_count", F.col(c).alias("null_count"))
+            for c, dtype in DERIVED_COLUMNS[table]]))
+        reports.append(counts.select(F.lit(table).alias("table_name"), each.alias("each")).select("table_name", "each.*"))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def apply_sale_detail_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -490,6 +512,55 @@ def sql_daily_sales_summary_call(spark: SparkSession, root: str, day: str = "201
     return SQL.daily_sales_summary_call(spark, day)
 
 
+def sql_list_report_functions(spark: SparkSession, root: str, n: int = 4, year: int = REPORT_YEAR) -> DataFrame:
+    """Ids of the rows that each list report gives as a SQL table function."""
+    SQL.register_tables(_t(spark, root))
+    SQL.register_functions(spark)
+    return spark.sql(SQL.LIST_REPORTS, args={
+        "staff_day": "1990-09-11", "customer_day": "2001-5-17", "n": n, "year": year, "as_of": AS_OF.isoformat()})
+
+
+# --- stock and past versions ---------------------------------------------------------------------
+
+def book_stock_cover(spark: SparkSession, root: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    return ST.book_stock_cover(_t(spark, root), as_of)
+
+
+def reorder_report(spark: SparkSession, root: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    return ST.reorder_report(_t(spark, root), as_of)
+
+
+def revenue_at_sale_date_prices(spark: SparkSession, root: str) -> DataFrame:
+    return ST.revenue_at_sale_date_prices(_t(spark, root))
+
+
+def stock_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stock_count_reconciliation(_t(spark, root))
+
+
+def stock_value_fifo(spark: SparkSession, root: str) -> DataFrame:
+    return ST.stock_value_fifo(_t(spark, root))
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return H.customer_cohort_retention(_t(spark, root))
+
+
+def sale_header_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return _written(spark, "sale_header_history", V.row_history(t.sale_headers, t.sale_header_changes, "sale_id"))
+
+
+def change_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Number of images per feed and verdict; those that aren't ok go to a quarantine table per feed."""
+    t, counts = _t(spark, root), []
+    for feed, table in FEEDS.items():
+        audited = checkpointed(V.audited_images(t.table(table), t.table(feed), KEYS[table]), f"audit/{feed}")
+        write_new(audited.where("verdict != 'ok'"), run_folder(spark, f"quarantine/{feed}"))
+        counts.append(audited.groupBy(F.lit(feed).alias("feed"), "verdict").agg(F.count(F.lit(1)).alias("images")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --- estimates and baskets ---------------------------------------------------------------------
 
 def approx_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:

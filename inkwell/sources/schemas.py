@@ -44,6 +44,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("stock_qty", T.IntegerType()),
         ("updated_at", T.TimestampNTZType()),
     ),
+    "book_price_history": _schema(
+        ("book_id", T.StringType()),
+        ("valid_from", T.DateType()),
+        ("sale_price", MONEY),
+        ("purchase_price", MONEY),
+    ),
+    "stock_counts": _schema(
+        ("book_id", T.StringType()),
+        ("counted_on", T.DateType()),
+        ("counted_qty", T.IntegerType()),
+    ),
     "customer_accounts": _schema(
         ("customer_id", T.LongType()),
         ("customer_name", T.StringType()),
@@ -103,6 +114,8 @@ KEYS: dict[str, tuple[str, ...]] = {
     "staff": ("employee_id",),
     "supplier_list": ("supplier_id",),
     "book_catalog": ("book_id",),
+    "book_price_history": ("book_id", "valid_from"),
+    "stock_counts": ("book_id", "counted_on"),
     "customer_accounts": ("customer_id",),
     "sale_headers": ("sale_id",),
     "sale_details": ("sale_id", "line_no"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 TABLES = (
     "publisher_list", "staff", "supplier_list", "book_catalog", "customer_accounts", "sale_headers",
     "sale_details", "purchase_headers", "purchase_details", "sale_header_changes", "sale_detail_changes",
-    "purchase_detail_changes",
+    "purchase_detail_changes", "book_price_history", "stock_counts",
 )
 
 
