@@ -1,11 +1,8 @@
 """Books bought together: frequent book sets and frequent pairs.
 
-Both are mined with Spark's parallel FP-Growth over invoice baskets. FP-Growth
-compresses the baskets into prefix trees partitioned by item and never
-enumerates the pairs of a basket, so a best-seller present on a large share
-of invoices does not multiply the data the way a self-join of lines would.
-The baskets are written once under the checkpoint folder: the basket count
-and every FP-Growth pass read that copy instead of regrouping the lines.
+Sets of any size are mined with Spark's parallel FP-Growth over invoice baskets,
+written once under the checkpoint folder for its passes. Pairs are counted
+directly, which builds no larger sets.
 """
 
 from __future__ import annotations
@@ -58,13 +55,8 @@ def frequent_book_sets(t: Tables, min_share: float = 0.002) -> DataFrame:
 def book_pair_counts(t: Tables, min_invoices: int = 20) -> DataFrame:
     """Pairs of different books that appear together on at least
     ``min_invoices`` invoices, with book_a < book_b."""
-    b = checkpointed(baskets(t), "baskets")
-    n = b.count()
-    if n == 0:
-        return _empty(t.spark, "book_a string, book_b string, invoices bigint")
-    pairs = _mine(b, int(min_invoices), n).where(F.size("items") == 2)
-    ordered = pairs.select(F.array_sort("items").alias("p"), "freq")
-    return ordered.select(F.col("p")[0].alias("book_a"), F.col("p")[1].alias("book_b"),
-                          F.col("freq").cast("long").alias("invoices"))
-
-
+    items = baskets(t).select("items")
+    # Each book with those after it; the pairs are counted in their task before any shuffle.
+    firsts = items.select("items", F.posexplode("items").alias("place", "book_a"))
+    pairs = firsts.select("book_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("book_b"))
+    return pairs.groupBy("book_a", "book_b").agg(F.count(F.lit(1)).alias("invoices")).where(F.col("invoices") >= int(min_invoices))

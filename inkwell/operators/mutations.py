@@ -94,9 +94,9 @@ def distinct_changes(feed: DataFrame) -> DataFrame:
 
 
 def _last_images(feed: DataFrame, key: list[str], values: list[str]) -> DataFrame:
-    """The last image of every key the feed touches (repeated deliveries
-    dropped): within one change_id the -1 image comes before the +1 image."""
-    return distinct_changes(feed).groupBy(*key).agg(
+    """The last image of every key the feed touches (repeated
+    deliveries don't matter): within one change_id the -1 image comes before the +1 image."""
+    return feed.groupBy(*key).agg(
         F.max_by(F.struct(F.col("sign").alias("_sign"), *values), F.struct("change_id", "sign")).alias("_last"))
 
 
@@ -134,7 +134,7 @@ def effective_changes(snapshot: DataFrame, feed: DataFrame, key: Sequence[str])
     key = list(key)
     cols = snapshot.columns
     last = _last_images(feed, key, [c for c in cols if c not in key])
-    removed = snapshot.dropDuplicates(key).join(last.select(*key), key, "left_semi").withColumn("sign", F.lit(-1))
+    removed = snapshot.join(last.select(*key), key, "left_semi").dropDuplicates(key).withColumn("sign", F.lit(-1))
     added = last.where(F.col("_last._sign") == 1).select(
         *[F.col(c) if c in key else F.col(f"_last.{c}").alias(c) for c in cols]).withColumn("sign", F.lit(1))
     return removed.unionByName(added)

@@ -278,10 +278,10 @@ def snapshot_change_set(spark: SparkSession, root: str) -> DataFrame:
 
 def _delete_customer_sales(spark: SparkSession, root: str, customer_id: int) -> tuple[SnapshotStore, str]:
     t = _t(spark, root)
-    headers, lines = MU.cascade_delete(t.sale_headers, distinct_rows(t.sale_details, "sale_details"),
+    headers, lines = MU.cascade_delete(t.sale_headers, t.sale_details,
                                       ["sale_id"], F.col("customer_id") == F.lit(customer_id))
     store = _store(spark, "delete_customer_sales")
-    return store, store.commit({"sale_details": lines, "sale_headers": headers})
+    return store, store.commit({"sale_details": distinct_rows(lines, "sale_details"), "sale_headers": headers})
 
 
 def cascade_delete_customer_lines(spark: SparkSession, root: str, customer_id: int = CUSTOMER) -> DataFrame:
@@ -296,10 +296,10 @@ def cascade_delete_customer_invoices(spark: SparkSession, root: str, customer_id
 
 def delete_sale_invoices_with_lines(spark: SparkSession, root: str, day: dt.date | str = REPORT_DAY) -> DataFrame:
     t = _t(spark, root)
-    headers, lines = MU.cascade_delete(t.sale_headers, distinct_rows(t.sale_details, "sale_details"),
+    headers, lines = MU.cascade_delete(t.sale_headers, t.sale_details,
                                       ["sale_id"], F.col("sale_date") == date_lit(day))
     store = _store(spark, "delete_sale_invoices_with_lines")
-    version = store.commit({"sale_details": lines, "sale_headers": headers})
+    version = store.commit({"sale_details": distinct_rows(lines, "sale_details"), "sale_headers": headers})
     return store.read("sale_details", version)
 
 

@@ -220,9 +220,9 @@ def run_invoice_item_counts(spark: SparkSession, t: Tables, feed_path: str, fold
     """
     lines_log = invoice_lines_log(folder)
     items_log = invoice_items_log(folder)
-    snapshot = distinct_rows(t.sale_details, "sale_details").select(
-        "sale_id", "line_no", F.coalesce("qty", F.lit(0)).cast("long").alias("qty"))
-    feed = distinct_feed(read_feed(spark, feed_path, "sale_detail_changes", max_files_per_trigger))
+    snapshot = t.sale_details.select("sale_id", "line_no", F.coalesce("qty", F.lit(0)).cast("long").alias("qty"))
+    # A repeated delivery can't change the last image, so the stream needs no state to drop it.
+    feed = read_feed(spark, feed_path, "sale_detail_changes", max_files_per_trigger)
     last = feed.groupBy("sale_id", "line_no").agg(F.max_by(
         F.struct((F.col("sign") == 1).alias("present"), F.col("qty").cast("long").alias("qty")),
         F.struct("change_id", "sign")).alias("_last"))
@@ -232,7 +232,7 @@ def run_invoice_item_counts(spark: SparkSession, t: Tables, feed_path: str, fold
         touched = batch.select("sale_id").distinct()
         images = lines_log.read(spark, include_base=False, before_batch=batch_id + 1).join(
             touched, "sale_id", "left_semi")
-        kept = (snapshot.join(touched, "sale_id", "left_semi")
+        kept = (distinct_rows(snapshot.join(touched, "sale_id", "left_semi"), "sale_details")
                 .join(images.select("sale_id", "line_no"), ["sale_id", "line_no"], "left_anti"))
         present = images.where(F.col("present")).select("sale_id", F.coalesce("qty", F.lit(0)).alias("qty"))
         units = kept.select("sale_id", "qty").unionByName(present).groupBy("sale_id").agg(
@@ -287,7 +287,7 @@ def run_change_images(spark: SparkSession, feed_path: str, feed: str, folder: st
                       max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Which images each change of one feed has, kept per change_id, with its
     own checkpoint per feed."""
-    stream = distinct_feed(read_feed(spark, feed_path, feed, max_files_per_trigger))
+    stream = read_feed(spark, feed_path, feed, max_files_per_trigger)
     images = stream.groupBy("change_id").agg(
         F.max(F.col("sign") == 1).alias("has_new"),
         F.max(F.col("sign") == -1).alias("has_old"),
