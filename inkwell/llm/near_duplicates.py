@@ -192,9 +192,12 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, with its own columns."""
+    """One document of each group of near duplicates, with its own columns. Of rows
+    that repeat an id and its text, one stays."""
     dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return unpacked(packed(docs).join(dropped, F.col("row.doc_id") == dropped["doc_id"], "left_anti"))
+    left = packed(docs).join(dropped, F.col("row.doc_id") == dropped["doc_id"], "left_anti")
+    once = left.withColumns({"id": F.col("row.doc_id"), "digest": F.sha2("row.text", 256)}).dropDuplicates(["id", "digest"])
+    return unpacked(once.select("row"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

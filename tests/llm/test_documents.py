@@ -146,3 +146,14 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, docs):
     kept = {r.doc_id for r in rows.collect()}
     assert len(kept & {6, 7, 8, 9}) <= 1 and not kept & {0, 1, 2, 12, 13, 14}
     assert all(r.exact for r in corpus_pipeline.STAGES[-1][1](spark, rows, docs).collect())
+
+
+def test_pipeline_keeps_the_text_of_a_row_delivered_twice(spark, docs):
+    table = spark.read.parquet(f"{docs}/documents.parquet")
+    rows = table.union(table.where("doc_id = 50"))
+    text = table.where("doc_id = 50").first().text
+    assert len(text) > 400
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = corpus_pipeline.checkpointed(stage(spark, rows, docs), "test")
+    assert {r.text for r in rows.where("doc_id = 50").collect()} == {text}
+    assert all(r.exact for r in corpus_pipeline.STAGES[-1][1](spark, rows, docs).collect())
