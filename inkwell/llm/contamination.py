@@ -6,10 +6,10 @@ consecutive words, the smallest in every window of ``WIDTH`` words is kept. Equa
 windows keep equal hashes, so every shared span of ``WIDTH`` words shares a
 fingerprint, while a document has only some two for every seven words.
 
-Documents are joined with the benchmark on fingerprints. Each hit is then extended to
-the windows around it, which are compared by the hashes of their first and last
-``GRAM`` words, 128 bits that cover the whole window. Texts are read once and never
-shuffled: windows travel as numbers, and only those that hit are kept.
+Windows whose fingerprint the benchmark may have, by a small table of bits, are joined
+with the benchmark's on the fingerprint and on the hashes of their first and last
+``GRAM`` words, 128 bits that cover the whole window. Overlapping hits are then made one
+span. Texts are read once and never shuffled: windows travel as numbers.
 
 A benchmark whose windows have up to ``BROADCAST`` entries in all is sent to every executor. A larger one
 is joined by shuffling, with every fingerprint spread over ``SALTS`` tasks, so a
@@ -24,12 +24,10 @@ Repeated documents have a row each, repeated items are listed once.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase, digits
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inkwell.llm.rows import bind, read_table
+from inkwell.llm.rows import bind, lower_ascii, read_table
 from inkwell.plans.workspace import checkpointed
 
 WIDTH, GRAM = 10, 5
@@ -39,12 +37,11 @@ SALTS = 16
 WINDOW = ["width", "print", "first", "last"]
 RANGES = "array<struct<begin: int, end: int>>"
 
-_SEPARATORS = "".join(c for c in map(chr, range(128)) if c not in digits + ascii_lowercase + ascii_uppercase)
+SEPARATORS = r"[\x00-/:-@\[-`{-\x7F]+"
 
 
 def plain_words(text: Column) -> Column:
-    spaced = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def _each(n: Column, use) -> Column:
@@ -54,7 +51,8 @@ def _each(n: Column, use) -> Column:
 
 def grams(words: Column, length: int) -> Column:
     """Hashes of all runs of ``length`` words."""
-    return _each(F.size(words) - length + 1, lambda i: F.xxhash64(*[words[i + k] for k in range(length)]))
+    run = lambda hashes: _each(F.size(hashes) - length + 1, lambda i: F.xxhash64(*[hashes[i + k] for k in range(length)]))
+    return bind(F.transform(words, lambda word: F.xxhash64(word)), run)
 
 
 def least_grams(hashes: Column) -> Column:
@@ -63,42 +61,42 @@ def least_grams(hashes: Column) -> Column:
     return _each(F.size(hashes) - span + 1, lambda i: F.least(*[hashes[i + k] for k in range(span)]))
 
 
-def _runs(hashes: Column, least: Column) -> Column:
-    """Neighbouring windows with the same fingerprint as one entry: the fingerprint,
-    the first window, and the hashes from its start to the last window's end."""
-    starts = F.filter(F.sequence(F.lit(0), F.size(least) - 1), lambda i: (i == 0) | (least[i] != least[F.greatest(i - 1, F.lit(0))]))
-    entry = lambda starts: F.transform(starts, lambda at, i: F.struct(
-        F.lit(WIDTH).alias("width"), least[at].alias("print"), at.alias("at"),
-        F.slice(hashes, at + 1, F.coalesce(F.get(starts, i + 1), F.size(least)) - at + WIDTH - GRAM).alias("hashes")))
-    return F.when(F.size(least) > 0, bind(starts, entry)).otherwise(F.array())
+def print_bits(prints: DataFrame) -> tuple[Column, int]:
+    """A constant array of bits that are set for the fingerprints in ``prints``, and for a
+    few per cent of all others unless the benchmark is very large."""
+    size = min(max(12, prints.count().bit_length() + 4), 23)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(print, {64 - size}) & 63))")
+    words = prints.groupBy(F.shiftrightunsigned("print", 70 - size).alias("at")).agg(F.bit_or(bit)).collect()  # at most 2**17
+    bits = dict(map(tuple, words))
+    return F.split(F.lit(",".join(str(bits.get(i, 0)) for i in range(1 << (size - 6)))), ",").cast("array<long>"), size
 
 
-def _short_runs(words: Column, width: int) -> Column:
-    return F.transform(grams(words, width), lambda h, i: F.struct(
-        F.lit(width).alias("width"), h.alias("print"), i.alias("at"), F.array(h).alias("hashes")))
+def is_set(bits: tuple[Column, int], value: Column) -> Column:
+    array, size = bits
+    return F.getbit(array[F.shiftrightunsigned(value, 70 - size).cast("int")], F.shiftrightunsigned(value, 64 - size).bitwiseAND(63).cast("int")) == 1
 
 
-def fingerprints(words: Column, widths: list[int]) -> Column:
-    """The fingerprints of a text for windows of the given widths."""
-    full = bind(grams(words, GRAM), lambda hashes: bind(least_grams(hashes), lambda least: _runs(hashes, least)))
-    return F.concat(full, *[_short_runs(words, width) for width in widths if width < WIDTH])
+def _chosen(prints: Column, bits: tuple[Column, int] | None, window) -> Column:
+    places = F.when(F.size(prints) > 0, F.sequence(F.lit(0), F.size(prints) - 1)).otherwise(F.array())
+    return F.transform(F.filter(places, lambda i: is_set(bits, prints[i])) if bits else places, window)
 
 
-def _windows(prints: DataFrame) -> DataFrame:
-    """Every window behind the fingerprints: where it starts, and the hashes that tell it."""
-    reach = F.when(F.col("width") == WIDTH, WIDTH - GRAM).otherwise(0)
-    found = F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - reach - 1),
-        lambda i: F.struct((F.col("at") + i).alias("start"), F.col("hashes")[i].alias("first"), F.col("hashes")[i + reach].alias("last")))
-    return prints.withColumn("window", F.explode(found)).select("*", "window.*").drop("at", "hashes", "window")
+def windows(words: Column, widths: list[int], bits: tuple[Column, int] | None = None) -> Column:
+    """The windows of a text whose fingerprints are in ``bits``, or all: their width,
+    fingerprint, start, and the hashes of their first and last words."""
+    entry = lambda width, start, value, first, last: F.struct(
+        F.lit(width).alias("width"), value.alias("print"), start.alias("start"), first.alias("first"), last.alias("last"))
+    full = lambda hashes: bind(least_grams(hashes), lambda least: _chosen(
+        least, bits, lambda i: entry(WIDTH, i, least[i], hashes[i], hashes[i + WIDTH - GRAM])))
+    short = lambda width: bind(grams(words, width), lambda hashes: _chosen(hashes, bits, lambda i: entry(width, i, hashes[i], hashes[i], hashes[i])))
+    return F.concat(bind(grams(words, GRAM), full), *[short(width) for width in widths if width < WIDTH])
 
 
-def _joined(left: DataFrame, right: DataFrame, keys: list[str], small: bool, how: str) -> DataFrame:
+def _joined(found: DataFrame, known: DataFrame, small: bool) -> DataFrame:
     if small:
-        return left.join(F.broadcast(right), keys, how)
-    left = left.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(SALTS)))
-    right = right.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+        return found.join(F.broadcast(known), WINDOW)
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    return found.withColumn("salt", F.pmod(F.xxhash64("row_id"), F.lit(SALTS))).join(known.withColumn("salt", salts), [*WINDOW, "salt"])
 
 
 def benchmark_windows(items: DataFrame) -> tuple[DataFrame, list[int]]:
@@ -106,9 +104,9 @@ def benchmark_windows(items: DataFrame) -> tuple[DataFrame, list[int]]:
     split = items.select(F.col("item_id").cast("string").alias("item_id"), plain_words(F.col("text")).alias("words"))
     split = checkpointed(split.where(F.size("words") > 0).withColumn("own", F.least(F.size("words"), F.lit(WIDTH))), "benchmark-words")
     widths = sorted(row[0] for row in split.select("own").distinct().collect())  # at most WIDTH values
-    prints = split.select("item_id", "own", F.explode(fingerprints(F.col("words"), widths)).alias("print"))
-    windows = _windows(prints.select("item_id", "own", "print.*")).where("width = own")
-    return checkpointed(windows.groupBy(*WINDOW).agg(F.sort_array(F.collect_set("item_id")).alias("items")), "benchmark-windows"), widths
+    every = split.select("item_id", "own", F.explode(windows(F.col("words"), widths)).alias("window")).select("item_id", "own", "window.*")
+    found = every.where("width = own").groupBy(*WINDOW).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    return checkpointed(found, "benchmark-windows"), widths
 
 
 def _merged(hits: DataFrame) -> DataFrame:
@@ -127,17 +125,14 @@ def contamination(docs: DataFrame, items: DataFrame, broadcast: int = BROADCAST)
     known, widths = benchmark_windows(items)
     entries = known.agg(F.sum(F.size("items") + 1)).first()[0] or 0
     small = entries <= broadcast
+    bits = print_bits(known.select("print").distinct())
     words = docs.select("doc_id", F.monotonically_increasing_id().alias("row_id"), plain_words(F.col("text")).alias("words"))
-    prints = words.select(
-        "doc_id", "row_id", F.size("words").cast("long").alias("n_words"), F.posexplode_outer(fingerprints(F.col("words"), widths)).alias("nr", "print"))
-    asked = known.select("width", "print").distinct().withColumn("known", F.lit(True))
-    # One entry of every document stays, so that a single pass over the texts gives both results.
-    first = F.coalesce(F.col("nr") == 0, F.lit(True))
-    found = _joined(prints.select("doc_id", "row_id", "n_words", first.alias("is_first"), "print.*"), asked, ["width", "print"], small, "left")
-    found = checkpointed(found.where("is_first OR known"), "contamination-prints")
-
-    windows = _windows(found.where("known").select("row_id", "width", "print", "at", "hashes"))
-    hits = checkpointed(_joined(windows, known, WINDOW, small, "inner").select("row_id", "start", "width", "items"), "contamination-hits")
+    found = words.select(
+        "doc_id", "row_id", F.size("words").cast("long").alias("n_words"),
+        F.posexplode_outer(windows(F.col("words"), widths, bits)).alias("nr", "window"))
+    # Every document keeps an entry, so that a single pass over the texts gives both results.
+    found = checkpointed(found.select("doc_id", "row_id", "n_words", F.coalesce(F.col("nr") == 0, F.lit(True)).alias("is_first"), "window.*"), "contamination-prints")
+    hits = checkpointed(_joined(found.where("width IS NOT NULL"), known, small).select("row_id", "start", "width", "items"), "contamination-hits")
     listed = hits.groupBy("row_id").agg(F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     rows = found.where("is_first").select("row_id", "doc_id", "n_words")
     return rows.join(_merged(hits), "row_id", "left").join(listed, "row_id", "left").select(

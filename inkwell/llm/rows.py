@@ -8,6 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Characters beyond A to Z that may change when put in lower case: capitals, title
+#: case, and in blocks that gain letters over time, anything.
+OTHER_CAPITALS = r"[\p{IsUppercase}\p{Lt}\p{Cn}&&[^A-Z]]"
 WHITE_SPACE = "\t\n\x0b\x0c\r"
 
 
@@ -38,8 +41,10 @@ def words_of(text: Column) -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    """``text`` with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """``text`` with A to Z in lower case and all other characters as they are.
+
+    ``lower`` is many times faster, and does the same where no other capitals occur."""
+    return F.when(text.rlike(OTHER_CAPITALS), F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))
 
 
 def word_count(text: Column) -> Column:
