@@ -10,6 +10,8 @@ under the session's shared checkpoint folder and return the written data.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from inkwell.functions.dates import date_lit
 from inkwell.operators import baskets as B
 from inkwell.operators import estimates as E
+from inkwell.operators import facts as FA
 from inkwell.operators import history as H
 from inkwell.operators import maintenance as M
 from inkwell.operators import models as MO
@@ -30,7 +33,7 @@ from inkwell.plans import nightly as N
 from inkwell.plans import sql_functions as SQL
 from inkwell.plans.workspace import checkpointed, run_folder
 from inkwell.sources.schemas import DERIVED_COLUMNS, FEEDS, KEYS, SCHEMAS
-from inkwell.sources.snapshots import SnapshotStore, write_new
+from inkwell.sources.snapshots import SnapshotStore, write_by_month, write_new
 from inkwell.sources.tables import Tables, distinct_rows, read_table, table_path
 from inkwell.streaming import jobs as S
 
@@ -45,6 +48,8 @@ SUPPLIER = "NCC0000001"
 PUBLISHER = "PUB-009"
 CUSTOMER = 8400000000001
 AS_OF = dt.date(2016, 7, 1)
+FIRST_DAY = dt.date(2011, 1, 1)
+FORGET_BEFORE = dt.date(2013, 7, 1)
 
 
 def _t(spark: SparkSession, root: str) -> Tables:
@@ -217,17 +222,19 @@ def _written(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
 
 
 def _with_derived_columns(t: Tables, table: str) -> DataFrame:
-    """A copy of a table whose stored definition has the table's derived columns
-    added: rows written before the change stay readable and read NULL in them."""
-    spark, folder = t.spark, run_folder(t.spark, f"derived_columns/{table}")
-    t.table(table).write.parquet(folder)
-    name = f"{table}_" + folder.rsplit("/", 1)[-1]
-    spark.catalog.createTable(name, path=folder, source="parquet", schema=t.table(table).schema)
-    columns = ", ".join(f"{c} {dtype.simpleString()}" for c, dtype in DERIVED_COLUMNS[table])
-    spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({columns})")
-    schema = spark.table(name).schema
-    spark.sql(f"DROP TABLE {name}")  # the definition only; the data lie at a path of their own
-    return spark.read.schema(schema).parquet(folder)
+    """The stored table with its derived columns added to its definition, which lasts.
+
+    The definition names the files that are there, so no data are copied: rows written
+    before the change read NULL in the new columns. It has one name per location, and
+    running this again finds the columns in place."""
+    spark, path = t.spark, table_path(t.root, table)
+    name = f"{table}_{zlib.crc32(path.encode()):08x}"
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet", schema=t.table(table).schema)
+    missing = [f"{c} {dtype.simpleString()}" for c, dtype in DERIVED_COLUMNS[table] if c not in spark.table(name).columns]
+    if missing:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(missing)})")
+    return spark.table(name)
 
 
 def add_derived_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -317,17 +324,61 @@ def update_customer_birth_date(spark: SparkSession, root: str, customer_id: int
 
 
 def append_sale_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """Append the invoices inserted by the header change feed, given without
-    channel and entry time, to a copy of the header table."""
-    t = _t(spark, root)
-    folder = run_folder(spark, "append_sale_invoices")
-    t.sale_headers.write.parquet(folder)
-    current = spark.read.schema(t.sale_headers.schema).parquet(folder)
+    """The header table with the invoices inserted by its change feed, given without channel
+    and entry time. Only the new rows are written; the stored table stays where it is."""
+    t, store = _t(spark, root), _store(spark, "append_sale_invoices")
     new = (M.inserted_images(t.sale_header_changes)
            .select("sale_id", "employee_id", "customer_id", "sale_date")
-           .dropDuplicates(["sale_id"]).join(current.select("sale_id"), "sale_id", "left_anti"))
-    MU.insert_rows(t.sale_headers.limit(0), new).write.mode("append").parquet(folder)
-    return spark.read.schema(t.sale_headers.schema).parquet(folder)
+           .dropDuplicates(["sale_id"]).join(t.sale_headers.select("sale_id"), "sale_id", "left_anti"))
+    store.commit({"sale_headers": MU.insert_rows(t.sale_headers.limit(0), new)}, mode="append")
+    return store.read("sale_headers", base=t.sale_headers)
+
+
+def compact_appended_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The line table with the lines inserted by its change feed, appended day by day and then merged."""
+    t, store = _t(spark, root), _store(spark, "compact_appended_lines")
+    new = M.inserted_images(t.sale_detail_changes).dropDuplicates(["change_id", "sign"]).withColumn("day", F.to_date("change_ts"))
+    staged = run_folder(spark, "appended_lines")
+    new.select("day", *t.sale_details.columns).write.partitionBy("day").parquet(staged)  # a day's append then reads that day only
+    lines = spark.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in t.sale_details.schema)}, day date").parquet(staged)
+    append = lambda row: store.commit({"sale_details": lines.where(F.col("day") == F.lit(row.day)).drop("day")}, mode="append")
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(append, lines.select("day").distinct().collect()))
+    store.compact("sale_details", t.sale_details.schema)
+    return store.read("sale_details", base=t.sale_details)
+
+
+def sales_fact_table(spark: SparkSession, root: str) -> DataFrame:
+    """The sales facts after the change feeds, stored by month."""
+    facts, folder = FA.sales_facts(FA.after_changes(_t(spark, root))), run_folder(spark, "sales_fact_table")
+    write_by_month(facts, folder, "sale_month")
+    return spark.read.schema(facts.schema).parquet(folder).select(*facts.columns)
+
+
+def restate_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The months that the change feeds alter, whose part of the stored monthly report is rewritten."""
+    t, folder = _t(spark, root), run_folder(spark, "monthly_sales")
+    old, new = FA.monthly_sales(t), checkpointed(FA.monthly_sales(FA.after_changes(t)), "monthly_sales")
+    write_by_month(old, folder, "month")
+    changed = checkpointed(FA.changed_months(spark.read.schema(old.schema).parquet(folder), new), "changed_months")
+    write_by_month(new.join(changed.select("month"), "month", "left_semi"), folder, "month")
+    return changed
+
+
+def forget_inactive_customers(spark: SparkSession, root: str, cutoff: dt.date | str = FORGET_BEFORE) -> DataFrame:
+    """Rows changed and left per table once customers who stayed away since ``cutoff`` are removed
+    from all three tables in one commit."""
+    t, store = _t(spark, root), _store(spark, "forget_inactive_customers")
+    forgotten = checkpointed(FA.forgotten_customers(t, cutoff), "forgotten_customers")
+    invoices = {name: FA.without_customers(t.table(name), forgotten) for name in ("sale_headers", "sale_header_changes")}
+    accounts = t.customer_accounts.join(forgotten, "customer_id", "left_anti").select(*t.customer_accounts.columns)
+    version = store.commit({"customer_accounts": accounts} | {name: df.select(*t.table(name).columns) for name, df in invoices.items()})
+    changed = {"customer_accounts": forgotten} | {name: df.where("was_forgotten") for name, df in invoices.items()}
+    count = lambda df: df.agg(F.count(F.lit(1))).scalar()
+    one = spark.range(1)
+    return reduce(DataFrame.unionByName, [
+        one.select(F.lit(name).alias("table_name"), count(df).alias("rows_changed"), count(store.read(name, version)).alias("row_count"))
+        for name, df in changed.items()])
 
 
 # --- maintenance -------------------------------------------------------------------------------
@@ -480,6 +531,18 @@ def stream_hourly_change_counts(spark: SparkSession, root: str) -> DataFrame:
     return S.hourly_change_counts(spark, folder, feeds)
 
 
+def stream_stock_levels(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_stock_levels")
+    S.run_stock_levels(spark, _t(spark, root), _feed(root, "sale_detail_changes"), _feed(root, "purchase_detail_changes"), folder).awaitTermination()
+    return S.read_stock_levels(spark, folder)
+
+
+def stream_new_sales(spark: SparkSession, root: str) -> DataFrame:
+    folder = run_folder(spark, "stream_new_sales")
+    S.run_new_sales(spark, _t(spark, root), _feed(root, "sale_header_changes"), _feed(root, "sale_detail_changes"), folder).awaitTermination()
+    return S.read_sink(spark, folder, S.NEW_SALES)
+
+
 def stream_line_prices(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream_line_prices")
     S.run_line_prices(spark, _t(spark, root), _feed(root, "sale_detail_changes"), folder).awaitTermination()
@@ -542,6 +605,22 @@ def stock_value_fifo(spark: SparkSession, root: str) -> DataFrame:
     return ST.stock_value_fifo(_t(spark, root))
 
 
+def month_end_stock(spark: SparkSession, root: str) -> DataFrame:
+    return ST.month_end_stock(_t(spark, root), FIRST_DAY, dt.date(2016, 6, 1))
+
+
+def price_change_effect(spark: SparkSession, root: str, window: int = 90) -> DataFrame:
+    return ST.price_change_effect(_t(spark, root), FIRST_DAY, AS_OF, window)
+
+
+def gross_profit_fifo(spark: SparkSession, root: str) -> DataFrame:
+    return ST.gross_profit_fifo(_t(spark, root), FIRST_DAY)
+
+
+def book_abc_classes(spark: SparkSession, root: str) -> DataFrame:
+    return FA.book_abc_classes(_t(spark, root), dt.date(2015, 7, 1), AS_OF)
+
+
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return H.customer_cohort_retention(_t(spark, root))
 

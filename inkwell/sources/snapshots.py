@@ -11,6 +11,9 @@ A commit either replaces a table (``mode="replace"``: the version holds the
 whole next snapshot) or appends to it (``mode="append"``: the version holds
 only new rows, so posting one invoice writes one invoice). A table reads as
 its newest replacing version (or the given base) plus every later append.
+Many small appends make reads slow, so ``compact`` merges them into one version
+with few files, whose record names the versions it stands for. Their files stay,
+so a reader that has begun with them ends with the same rows.
 All I/O goes through Spark's readers and writers, so the store works on any
 file system Spark can write to.
 """
@@ -24,8 +27,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_RECORD = "version string, mode string, tables array<string>"
+_RECORD = "version string, mode string, tables array<string>, covers array<string>"
 
 
 class SnapshotStore:
@@ -38,13 +42,14 @@ class SnapshotStore:
     def _version_folder(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
-    def commit(self, tables: dict[str, DataFrame], mode: str = "replace", parallel: int = 4) -> str:
+    def commit(self, tables: dict[str, DataFrame], mode: str = "replace", parallel: int = 4, covers: list[str] | None = None) -> str:
         """Write all tables of one change, then publish them together.
 
         The tables are independent Spark jobs, so up to ``parallel`` of them
         are submitted at once and share the cluster's cores; the commit
         record is written only after every table was written, and any failed
-        write raises before it.
+        write raises before it. An append that ``covers`` earlier ones takes
+        their place.
         """
         if mode not in ("replace", "append"):
             raise ValueError(f"mode must be 'replace' or 'append', not {mode!r}")
@@ -58,7 +63,7 @@ class SnapshotStore:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(tables)))) as pool:
             for _ in pool.map(write, tables.items()):
                 pass
-        record = self.spark.createDataFrame([(version, mode, sorted(tables))], _RECORD)
+        record = self.spark.createDataFrame([(version, mode, sorted(tables), covers or [])], _RECORD)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/commits/{version}")
         return version
 
@@ -73,15 +78,26 @@ class SnapshotStore:
         """The newest replacing version of ``table`` and the appends after it.
         Only commit records (one small row per commit) reach the driver."""
         rows = (self.versions().where(F.array_contains("tables", table))
-                .select("version", "mode").orderBy("version").collect())
+                .select("version", "mode", "covers").orderBy("version").collect())
+        covered = {v for row in rows for v in row["covers"] or []}
         replace, appends = None, []
         for row in rows:
             if row["mode"] == "replace":
                 replace, appends = row["version"], []
-            else:
+            elif row["version"] not in covered:
                 appends.append(row["version"])
         return replace, appends
 
+    def _appended(self, table: str, appends: list[str], schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self._version_folder(v)}/{table}" for v in appends])
+
+    def compact(self, table: str, schema: T.StructType) -> str | None:
+        """Merge the appends to ``table`` since it was last replaced; None if there is
+        nothing to merge. The rows are dealt into files of Spark's advisory partition
+        size. Appends made meanwhile stay as they are."""
+        _, appends = self._plan(table)
+        return self.commit({table: self._appended(table, appends, schema).hint("rebalance")}, "append", covers=appends) if len(appends) > 1 else None
+
     def read(self, table: str, version: str | None = None, base: DataFrame | None = None) -> DataFrame:
         """A table as of ``version`` (a replacing version read alone), or its
         current state: newest replacing version, or ``base`` when it was never
@@ -95,10 +111,14 @@ class SnapshotStore:
             current = base
         else:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        for v in appends:
-            current = current.unionByName(self.spark.read.schema(current.schema)
-                                          .parquet(f"{self._version_folder(v)}/{table}"))
-        return current
+        return current.unionByName(self._appended(table, appends, current.schema)) if appends else current
+
+
+def write_by_month(df: DataFrame, folder: str, month: str) -> None:
+    """Write ``df`` to ``folder`` in a partition per ``month``. Months that ``df`` has rows of
+    are replaced, and the files of all others stay untouched. Large months get several
+    files and small ones one, as rows are dealt by their number, not by month alone."""
+    df.hint("rebalance", month).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(month).parquet(folder)
 
 
 def write_new(df: DataFrame, folder: str) -> DataFrame:

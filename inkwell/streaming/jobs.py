@@ -19,7 +19,8 @@ file sinks, whose commit log makes them exactly-once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,12 @@ from inkwell.sources.tables import Tables, books, distinct_rows
 from inkwell.streaming.sinks import KeyedLog
 
 
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def read_feed(spark: SparkSession, path: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A change feed as a stream: ``path`` is a folder of Parquet files or a
     glob matching them; each trigger takes at most ``max_files_per_trigger``
@@ -48,15 +55,30 @@ def distinct_feed(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["change_id", "sign"])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB: on the executors' disks, with
+    only the latest changes written to the checkpoint, instead of in memory. A query
+    keeps what it was first started with, so running ones aren't affected."""
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    try:
+        for key, value in DISK_STATE.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def _start(df: DataFrame, folder: str, mode: str, available_now: bool, foreach=None, fmt: str | None = None,
            name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     if name:
         writer = writer.queryName(name)
-    if foreach is not None:
-        return writer.foreachBatch(foreach).start()
-    return writer.format(fmt).option("path", f"{folder}/data").start()
+    writer = writer.foreachBatch(foreach) if foreach is not None else writer.format(fmt).option("path", f"{folder}/data")
+    with _state_on_disk(df.sparkSession):
+        return writer.start()
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -274,6 +296,41 @@ def read_daily_book_net_units(spark: SparkSession, folder: str) -> DataFrame:
     return daily_book_units_log(folder).read(spark, include_base=False)
 
 
+# --- stock levels ------------------------------------------------------------------------------
+
+STOCK = {"stock_qty": T.LongType()}
+
+
+def stock_levels_log(folder: str) -> KeyedLog:
+    return KeyedLog(f"{folder}/levels", ["book_id"], _schema({"book_id": T.StringType(), **STOCK}))
+
+
+def run_stock_levels(spark: SparkSession, t: Tables, sales_path: str, purchases_path: str, folder: str,
+                     max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Every book's stock: the catalog's, less what the sales feed adds and plus what the
+    purchase feed adds. Both feeds are one query with one checkpoint, so a batch takes
+    rows of both or of neither. Unknown stock stays unknown."""
+    log = stock_levels_log(folder)
+    if not log.has_base(spark):
+        log.write_base(books(t).select("book_id", F.col("stock_qty").cast("long").alias("stock_qty")))
+
+    def movements(path: str, feed: str, direction: int) -> DataFrame:
+        rows = distinct_feed(read_feed(spark, path, feed, max_files_per_trigger)).where(F.col("book_id").isNotNull())
+        return rows.select("book_id", (F.col("sign") * F.coalesce("qty", F.lit(0)) * direction).cast("long").alias("moved"))
+
+    moved = movements(sales_path, "sale_detail_changes", -1).unionByName(movements(purchases_path, "purchase_detail_changes", 1))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        base = spark.read.schema(log.schema).parquet(log.base_folder)
+        log.write_batch(batch.join(base, "book_id").select("book_id", (F.col("stock_qty") + F.col("moved")).alias("stock_qty")), batch_id)
+
+    return _start(moved.groupBy("book_id").agg(F.sum("moved").alias("moved")), folder, "update", available_now, foreach=upsert)
+
+
+def read_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return stock_levels_log(folder).read(spark)
+
+
 # --- hourly change counts ----------------------------------------------------------------------
 
 CHANGE_IMAGES = {"has_new": T.BooleanType(), "has_old": T.BooleanType(), "change_ts": T.TimestampNTZType()}
@@ -327,6 +384,18 @@ def run_line_prices(spark: SparkSession, t: Tables, feed_path: str, folder: str,
     return _start(stamped, folder, "append", available_now, fmt="parquet")
 
 
+def run_new_sales(spark: SparkSession, t: Tables, headers_path: str, lines_path: str, folder: str,
+                  max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """New invoices joined to their new lines, whichever arrives first and however late the
+    other. Images that wait for their partner are therefore kept for good, on disk."""
+    known = t.sale_headers.select("sale_id")
+    new = lambda path, feed: distinct_feed(read_feed(spark, path, feed, max_files_per_trigger)).where(F.col("sign") == 1)
+    headers = new(headers_path, "sale_header_changes").join(known, "sale_id", "left_anti").select(
+        F.col("change_id").alias("header_change_id"), "sale_id", "sale_date", "employee_id", "customer_id", "channel")
+    lines = new(lines_path, "sale_detail_changes").select(F.col("change_id").alias("line_change_id"), "sale_id", "line_no", "book_id", "qty")
+    return _start(headers.join(lines, "sale_id").select(*NEW_SALES.fieldNames()), folder, "append", available_now, fmt="parquet")
+
+
 def run_ingest(spark: SparkSession, feed_path: str, feed: str, folder: str,
                max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """A change feed appended once per (change_id, sign) to a Parquet table."""
@@ -343,3 +412,9 @@ LINE_PRICES = _schema({
     "change_id": T.LongType(), "unit_price": T.DecimalType(19, 4),
 })
 
+
+NEW_SALES = _schema({
+    "header_change_id": T.LongType(), "line_change_id": T.LongType(), "sale_id": T.LongType(), "line_no": T.IntegerType(),
+    "sale_date": T.DateType(), "employee_id": T.StringType(), "customer_id": T.LongType(), "channel": T.StringType(),
+    "book_id": T.StringType(), "qty": T.IntegerType(),
+})

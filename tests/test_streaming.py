@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from inkwell.operators import maintenance as M
 from inkwell.plans.sql_checks import load_check_sql
+from inkwell.sources.schemas import SCHEMAS
 from inkwell.sources.tables import Tables, read_table
 from inkwell.streaming import jobs as S
 from tests.compare import assert_same
@@ -35,6 +37,42 @@ def split_feed(spark, root: str, feed: str, parts: int) -> list[str]:
     return folders
 
 
+HOURLY = ("sale_header_changes", "sale_detail_changes", "purchase_detail_changes")
+
+
+def _hourly(spark, t, paths, out):
+    for feed, path in zip(HOURLY, paths):
+        S.run_change_images(spark, path, feed, out, 1).awaitTermination()
+
+
+#: The feeds that each job reads, how it's run over their paths, and how its result is read.
+STREAMS = {
+    "stream_customer_invoice_counts": (
+        ("sale_header_changes",), lambda spark, t, paths, out: S.run_customer_invoice_counts(spark, t, *paths, out, 1).awaitTermination(),
+        S.read_customer_invoice_counts),
+    "stream_employee_monthly_invoices": (
+        ("sale_header_changes",), lambda spark, t, paths, out: S.run_employee_monthly_invoices(spark, t, *paths, out, 1).awaitTermination(),
+        S.read_employee_monthly_invoices),
+    "stream_daily_book_net_units": (
+        ("sale_detail_changes",), lambda spark, t, paths, out: S.run_daily_book_net_units(spark, *paths, out, 1).awaitTermination(),
+        S.read_daily_book_net_units),
+    "stream_hourly_change_counts": (HOURLY, _hourly, lambda spark, out: S.hourly_change_counts(spark, out, HOURLY)),
+    "stream_line_prices": (
+        ("sale_detail_changes",), lambda spark, t, paths, out: S.run_line_prices(spark, t, *paths, out, 1).awaitTermination(),
+        lambda spark, out: S.read_sink(spark, out, S.LINE_PRICES)),
+    "ingest_change_feed": (
+        ("sale_detail_changes",), lambda spark, t, paths, out: S.run_ingest(spark, *paths, "sale_detail_changes", out, 1).awaitTermination(),
+        lambda spark, out: S.read_sink(spark, out, SCHEMAS["sale_detail_changes"])),
+    "stream_stock_levels": (
+        ("sale_detail_changes", "purchase_detail_changes"),
+        lambda spark, t, paths, out: S.run_stock_levels(spark, t, *paths, out, 1).awaitTermination(), S.read_stock_levels),
+    "stream_new_sales": (
+        ("sale_header_changes", "sale_detail_changes"),
+        lambda spark, t, paths, out: S.run_new_sales(spark, t, *paths, out, 1).awaitTermination(),
+        lambda spark, out: S.read_sink(spark, out, S.NEW_SALES)),
+}
+
+
 def _stage(folders: list[str], upto: int) -> str:
     """A folder of links to the files of the first ``upto`` parts, so the
     stream sees new files arrive between runs."""
@@ -80,6 +118,30 @@ def test_invoice_item_counts_survive_a_replayed_batch(spark, scale):
     assert_same(S.read_invoice_item_counts(spark, out), root, CHECKS["stream_invoice_item_counts"])
 
 
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_restart_and_replay_change_nothing(spark, sf_small, name):
+    """Stopped after half of each feed and made to forget its last commit, a job ends with the same rows."""
+    feeds, run, read = STREAMS[name]
+    t, out = Tables.load(spark, sf_small), tempfile.mkdtemp(prefix="inkwell-stream-")
+    parts = [split_feed(spark, sf_small, feed, 2) for feed in feeds]
+    run(spark, t, [_stage(folders, 1) for folders in parts], out)
+    for commits in glob.glob(f"{out}/**/_checkpoint/commits", recursive=True):
+        last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+        for path in (f"{commits}/{last}", f"{commits}/.{last}.crc"):
+            if os.path.exists(path):
+                os.remove(path)
+    run(spark, t, [_stage(folders, 2) for folders in parts], out)
+    assert_same(read(spark, out), sf_small, CHECKS[name])
+
+
+def test_state_is_kept_on_disk(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="inkwell-stream-")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    S.run_ingest(spark, f"{sf_small}/sale_detail_changes.parquet*", "sale_detail_changes", out).awaitTermination()
+    assert "RocksDBStateStoreProvider" in open(f"{out}/_checkpoint/offsets/0").read()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_streamed_supplier_totals_equal_the_batch_job(spark, sf_small):
     t = Tables.load(spark, sf_small)
     out = tempfile.mkdtemp(prefix="inkwell-stream-")
