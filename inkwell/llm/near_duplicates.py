@@ -193,11 +193,18 @@ def near_duplicates(docs: DataFrame, width: int = 5) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with its own columns. Of rows
-    that repeat an id and its text, one stays."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    left = packed(docs).join(dropped, F.col("row.doc_id") == dropped["doc_id"], "left_anti")
-    once = left.withColumns({"id": F.col("row.doc_id"), "digest": F.sha2("row.text", 256)}).dropDuplicates(["id", "digest"])
-    return unpacked(once.select("row"))
+    that repeat an id and its text, one stays.
+
+    Whole rows are shuffled once, to meet their verdicts. Only those with a repeated
+    id are compared with each other."""
+    verdicts = checkpointed(near_duplicates(docs).groupBy(F.col("doc_id").alias("id")).agg(
+        F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "near-verdicts")
+    rows = packed(docs).withColumn("id", F.col("row.doc_id"))
+    single = rows.join(verdicts.where("kept AND rows = 1").select("id"), "id", "left_semi")
+    repeated = rows.join(verdicts.where("kept AND rows > 1").select("id"), "id", "left_semi")
+    unnamed = rows.where("id IS NULL")
+    once = repeated.unionByName(unnamed).withColumn("digest", F.sha2("row.text", 256)).dropDuplicates(["id", "digest"])
+    return unpacked(single.select("row").union(once.select("row")))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

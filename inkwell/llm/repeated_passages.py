@@ -1,13 +1,15 @@
 """Removing passages that occur more than once, anywhere in the collection.
 
 Every byte covered by a string of ``LENGTH`` bytes that also starts elsewhere is
-removed. Strings are compared through a suffix order with common prefixes, built
+removed. For texts that are to stay readable, ``deduplicated_texts`` removes whole
+words instead: those covered by ``WORDS`` consecutive ones that also stand elsewhere.
+It runs the same search on texts written as one number of ``WORD_BYTES`` per word. Strings are compared through a suffix order with common prefixes, built
 column by column: one symbol of every text is inserted per round, from right to
 left, which sorts all suffixes that start there by sorting one column of symbols.
 
 A round per byte of the longest document would be far too many, so the texts
 are first cut into fragments of bounded length such that equal strings always
-meet. In every string of ``LENGTH`` bytes the smallest hash of ``ANCHOR`` bytes
+meet. In every string of this length the smallest hash of a quarter of it
 is its anchor; neighbouring strings mostly share one. A fragment is what the
 strings of one anchor cover, with the anchor in a fixed column, so equal strings
 lie in the same columns of fragments with the same anchor.
@@ -24,6 +26,7 @@ Null text counts as empty. Texts shorter than ``LENGTH`` are never changed.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,46 +36,47 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.batches import text_slices
 from inkwell.llm.rows import packed, read_table, unpacked
-from inkwell.llm.text_hash import mixed, prefix_hashes, spans
+from inkwell.llm.text_hash import hashed_words, mixed, prefix_hashes, spans
 from inkwell.plans.workspace import checkpointed
 
 LENGTH = 400
-ANCHOR = 100
-#: Fragments compared in one task; each takes less than 2 * LENGTH bytes.
+WORDS, WORD_BYTES = 50, 4
+#: Fragments compared in one task; each is less than two strings long.
 FRAGMENTS = 20_000
 
+WORD = re.compile(r"[^ \t-\r]+")
 RANGE = "doc_id long, lo int, hi int"
 
 
-def anchored(data: np.ndarray, text_ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def anchored(data: np.ndarray, text_ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """The fragments of texts that lie one after another in ``data``.
 
     For each: its anchor's position, the first and the last start of its
     strings, and hashes of the anchor and of the fragment."""
-    hashes = prefix_hashes(data)
-    n = len(data) - ANCHOR + 1
+    hashes, size = prefix_hashes(data), length // 4
+    n = len(data) - size + 1
     if n < 1:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     at = np.arange(n)
     # The position in the lower half makes the first of equal hashes the smallest.
-    least = (spans(hashes, at, at + ANCHOR) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
-    width, covered = LENGTH - ANCHOR + 1, 1
+    least = (spans(hashes, at, at + size) & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    width, covered = length - size + 1, 1
     while covered < width:
         step = min(covered, width - covered)
         least = np.minimum(least[:-step], least[step:]) if len(least) > step else least[:0]
         covered += step
     start = np.arange(len(least))
-    inside = start + LENGTH <= text_ends[np.searchsorted(text_ends, start, side="right")] if len(start) else start.astype(bool)
+    inside = start + length <= text_ends[np.searchsorted(text_ends, start, side="right")] if len(start) else start.astype(bool)
     start = start[inside]
     anchor = (least[inside] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.diff(anchor, prepend=-1) != 0)
     lo, hi = start[new], start[np.append(new[1:], len(start)) - 1] if len(new) else start[new]
     anchor = anchor[new]
     place = mixed((anchor - lo).astype(np.uint64) << np.uint64(32) | (hi - lo).astype(np.uint64))
-    return anchor, lo, hi, spans(hashes, anchor, anchor + ANCHOR), spans(hashes, lo, hi + LENGTH) ^ place
+    return anchor, lo, hi, spans(hashes, anchor, anchor + size), spans(hashes, lo, hi + length) ^ place
 
 
-def fragments(docs: DataFrame) -> DataFrame:
+def fragments(docs: DataFrame, length: int) -> DataFrame:
     """(doc_id, lo, hi, at, anchor, fragment) of every document; ``copies`` tells
     how often the document has the fragment, whose later places come as rows
     without anchor."""
@@ -81,7 +85,7 @@ def fragments(docs: DataFrame) -> DataFrame:
         for ids, texts in text_slices(batches):
             data = np.frombuffer(b"".join(t or b"" for t in texts), np.uint8)
             ends = np.cumsum([len(t or b"") for t in texts])
-            at, lo, hi, anchor, fragment = anchored(data, ends)
+            at, lo, hi, anchor, fragment = anchored(data, ends, length)
             owner = np.searchsorted(ends, lo, side="right")
             begin = (ends - [len(t or b"") for t in texts])[owner]
             order = np.lexsort((lo, fragment, owner))
@@ -107,8 +111,8 @@ def fragments(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(work, f"{RANGE}, at int, anchor long, fragment long, copies int")
 
 
-def repeated_starts(columns: np.ndarray, first: int) -> np.ndarray:
-    """Which suffixes share their first ``LENGTH`` symbols with another one that
+def repeated_starts(columns: np.ndarray, first: int, length: int = LENGTH) -> np.ndarray:
+    """Which suffixes share their first ``length`` symbols with another one that
     starts in the same column.
 
     ``columns[c]`` has symbol ``c`` of every text, 0 where a text has none. The
@@ -134,7 +138,7 @@ def repeated_starts(columns: np.ndarray, first: int) -> np.ndarray:
             shared[picked + 1] = np.minimum.reduceat(common, ranges)[0::2] + 1
         common = shared
         if c < first:
-            found[c, order] = np.maximum(common[:-1], common[1:]) >= LENGTH
+            found[c, order] = np.maximum(common[:-1], common[1:]) >= length
     return found
 
 
@@ -146,28 +150,28 @@ def _runs(found: np.ndarray, lo: np.ndarray, shift: np.ndarray, ids: np.ndarray)
     return pa.table({"doc_id": pa.array(ids[row], pa.int64()), "lo": pa.array(begin + shift[row], pa.int32()), "hi": pa.array(end - 1 + shift[row], pa.int32())})
 
 
-def _compared(group: pa.Table) -> pa.Table:
+def _compared(group: pa.Table, length: int) -> pa.Table:
     """Repeated starts of a collection of fragments, their anchors in one column."""
     column = lambda name: group[name].combine_chunks().to_numpy(zero_copy_only=False)
     ids, lo, hi, at = column("doc_id"), column("lo"), column("hi"), column("at")
-    before = LENGTH - ANCHOR
-    columns = np.zeros((len(ids), before + LENGTH), np.uint16)
+    before = length - length // 4
+    columns = np.zeros((len(ids), before + length), np.uint16)
     for i, text in enumerate(group["bytes"]):
         piece = np.frombuffer(text.as_buffer(), np.uint8)
         from_column = before - (at[i] - lo[i])
         columns[i, from_column : from_column + len(piece)] = piece.astype(np.uint16) + 1
-    found = repeated_starts(np.ascontiguousarray(columns.T), before + 1).T
+    found = repeated_starts(np.ascontiguousarray(columns.T), before + 1, length).T
     return _runs(found, lo, at - before, ids)
 
 
-def _counted(pieces: DataFrame) -> DataFrame:
+def _counted(pieces: DataFrame, length: int) -> DataFrame:
     """The same for fragments whose anchor has too many: every string is hashed and counted."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, lo, text in zip(*[batch[name].to_pylist() for name in ("doc_id", "lo", "bytes")]):
-                start = np.arange(len(text) - LENGTH + 1)
-                key = spans(prefix_hashes(np.frombuffer(text, np.uint8)), start, start + LENGTH).view(np.int64)
+                start = np.arange(len(text) - length + 1)
+                key = spans(prefix_hashes(np.frombuffer(text, np.uint8)), start, start + length).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(start), doc_id)), pa.array(start + lo, pa.int32()), pa.array(key)], names=["doc_id", "lo", "key"])
 
@@ -176,9 +180,9 @@ def _counted(pieces: DataFrame) -> DataFrame:
     return strings.join(repeated, "key").select("doc_id", "lo", F.col("lo").alias("hi"))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """(doc_id, lo, hi): ranges of positions where repeated strings start."""
-    placed = checkpointed(fragments(docs), "passage-fragments")
+def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(doc_id, lo, hi): ranges of positions where repeated strings of ``length`` bytes start."""
+    placed = checkpointed(fragments(docs, length), "passage-fragments")
     anchors = placed.where("anchor IS NOT NULL")
     shared = anchors.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor")
     shared = checkpointed(anchors.join(shared, "anchor", "left_semi"), "passage-shared")
@@ -191,15 +195,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("variants"), F.min("n").alias("least")).where("variants > 1 AND least = 1")
     wanted = distinct.join(variants, "anchor").select("place.*", "anchor", "variants").groupBy("doc_id").agg(
         F.collect_list(F.struct("lo", "hi", "at", "anchor", "variants")).alias("parts"))
-    cut = F.substring(F.col("text").cast("binary"), F.col("lo") + 1, F.col("hi") - F.col("lo") + LENGTH)
+    cut = F.substring(F.col("text").cast("binary"), F.col("lo") + 1, F.col("hi") - F.col("lo") + length)
     pieces = checkpointed(
         docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", F.inline("parts"))
         .withColumn("bytes", cut).drop("text"), "passage-pieces")
     tasks = -(-pieces.count() // FRAGMENTS) or 1
     compared = (
         pieces.where(F.col("variants") <= FRAGMENTS).withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
-        .groupBy("task").applyInArrow(_compared, RANGE))
-    counted = _counted(pieces.where(F.col("variants") > FRAGMENTS))
+        .groupBy("task").applyInArrow(lambda group: _compared(group, length), RANGE))
+    counted = _counted(pieces.where(F.col("variants") > FRAGMENTS), length)
     ranges = lambda df: df.select("doc_id", "lo", "hi")
     return ranges(whole).union(ranges(placed.where("anchor IS NULL"))).union(compared).union(counted)
 
@@ -232,16 +236,51 @@ def without_repeats(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     return joined.select("row", result.alias("result")).select("row", "result.*")
 
 
-def deduplicated_texts(docs: DataFrame) -> DataFrame:
-    """``docs`` with texts that have lost their repeated passages. A character of
-    which only some bytes were removed goes as a whole."""
-    left = without_repeats(docs, repeated_ranges(docs))
-    valid = F.replace(F.make_valid_utf8(F.col("remaining").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(valid)
-    row = F.col("row").withField("text", text)
+def word_codes(docs: DataFrame) -> DataFrame:
+    """``docs`` with texts written as a number of ``WORD_BYTES`` for every word."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in text_slices(batches):
+            words, first = hashed_words(texts, lower=False)
+            codes = words.astype(np.uint32)
+            coded = [codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
+            yield pa.RecordBatch.from_arrays([ids, pa.array(coded, pa.binary())], names=["doc_id", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(work, "doc_id long, text binary")
+
+
+def _without_words(text: str, ranges: list[dict], length: int) -> str:
+    """``text`` without the words that lie wholly in ranges of repeated codes."""
+    words = [(m.start(), m.end()) for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for lo, hi in sorted((-(-r["lo"] // WORD_BYTES), (r["hi"] + length) // WORD_BYTES) for r in ranges):
+        begin, end = words[lo][0], words[hi][0] if hi < len(words) else len(text)
+        kept.append(text[at : max(at, begin)])
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
+def deduplicated_texts(docs: DataFrame, words: int = WORDS) -> DataFrame:
+    """``docs`` with texts that have lost every passage of ``words`` words or more that
+    also stands elsewhere, with the white space after it. Other texts stay as they are."""
+    length = words * WORD_BYTES
+    ranges = checkpointed(repeated_ranges(word_codes(docs), length), "passage-ranges").groupBy("doc_id").agg(
+        F.collect_list(F.struct("lo", "hi")).alias("ranges"))
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else _without_words(t, r, length) for t, r in zip(texts.to_pylist(), found.to_pylist())], pa.string())
+
+    row = F.col("row")
+    joined = packed(docs).join(ranges, row["doc_id"] == ranges["doc_id"], "left")
+    # Only texts that lose something are sent to Python.
+    left = joined.select("row", F.col("ranges").isNotNull().alias("is_cut"), cut(F.when(F.col("ranges").isNotNull(), row["text"]), F.col("ranges")).alias("left"))
+    text = F.when(F.col("is_cut"), F.col("left")).otherwise(row["text"])
+    changed = row.withField("text", text)
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    return unpacked(left.select(row.alias("row")))
+        size = F.length("left").cast(docs.schema["n_chars"].dataType)
+        changed = changed.withField("n_chars", F.when(F.col("is_cut"), size).otherwise(row["n_chars"]))
+    return unpacked(left.select(changed.alias("row")))
 
 
 def passage_digests(spark: SparkSession, root: str) -> DataFrame:

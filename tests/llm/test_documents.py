@@ -137,6 +137,24 @@ def test_language_model_baseline_and_scores(spark, docs):
         assert row.score < 0
 
 
+def test_passages_of_many_words_go_wherever_they_stand(spark):
+    pick = random.Random(12)
+    text = lambda n: " ".join("".join(pick.choices("aeiouést", k=pick.randint(1, 3))) + pick.choice(["", "\n", "  "]) for _ in range(n))
+    long, short, tiny = text(60), text(49), " ".join(pick.choices("abcdefgh", k=51))
+    texts = [text(30) + " " + long + " " + text(9), long, text(5) + " " + long.replace("\n", " "), short + " " + text(20), text(8) + " " + short,
+             text(3) + " " + tiny, tiny + " " + text(70), "la " * 120, text(20_000) + " " + tiny + " end", None, "", text(200)]
+    rows = [(i, t, len(t or ""), "own") for i, t in enumerate(texts)]
+    left = repeated_passages.deduplicated_texts(spark.createDataFrame(rows, "doc_id long, text string, n_chars long, ranges string").repartition(3))
+
+    counts = Counter(tuple(w[i : i + 50]) for w in ((t or "").split() for t in texts) for i in range(len(w) - 49))
+    for row in left.collect():
+        words = (texts[row.doc_id] or "").split()
+        gone = {j for i in range(len(words) - 49) if counts[tuple(words[i : i + 50])] > 1 for j in range(i, i + 50)}
+        assert (row.text or "").split() == [w for i, w in enumerate(words) if i not in gone]
+        assert gone or row.text == texts[row.doc_id]
+        assert row.n_chars == len(row.text or "")
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, docs):
     table = spark.read.parquet(f"{docs}/documents.parquet")
     rows = table
