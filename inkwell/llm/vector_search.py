@@ -8,8 +8,9 @@ drops the candidates that can no longer reach its best ones, and the next
 dimensions are read for the others only. The result is exact.
 
 Components are scaled and rounded down to integers, so scores are exact too.
-Null vectors and those with null or non-finite components take no part, nor do
-scaled components of 2**27 and more, whose scores could leave the 64-bit range.
+Null vectors and those with null or non-finite components take no part. The few
+with very large components are compared one by one in integers of any size; scores
+beyond 64 bits count as the largest or smallest number that 64 bits hold.
 Shorter vectors are as if filled up with zeros. Equal scores are ranked by id.
 """
 
@@ -27,22 +28,23 @@ from inkwell.plans.workspace import checkpointed
 
 CANDIDATES, QUERIES = 8192, 512
 STEP = 16
+HUGE = 1e300
 BLOCK = "block long, ids binary, dims int, cells binary"
 
 
 def scaled(vectors: DataFrame, factor: int = 64) -> DataFrame:
-    """(vec_id, cells) of the vectors that can be searched."""
-    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * factor) < float(1 << 27), F.lit(False)))
+    """(vec_id, cells) of the vectors that can be searched; cells are rounded down later."""
+    usable = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     return vectors.where(usable & F.col("vec_id").isNotNull()).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * factor).cast("int")).alias("cells"))
+        "vec_id", F.transform("embedding", lambda x: x.cast("double") * factor).alias("cells"))
 
 
 def _packed_block(group: pa.Table) -> pa.Table:
     """A block of vectors as one row, its cells ordered by dimension."""
     lists = group["cells"].combine_chunks()
     flat, length = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
-    cells = np.zeros((len(length), max(1, length.max())), np.int32)
-    cells[np.arange(cells.shape[1]) < length[:, None]] = flat
+    cells = np.zeros((len(length), max(1, length.max())))
+    cells[np.arange(cells.shape[1]) < length[:, None]] = np.clip(np.floor(flat), -HUGE, HUGE)
     ids = group["vec_id"].combine_chunks().to_numpy()
     return pa.table({"block": group["block"][:1], "ids": pa.array([ids.tobytes()], pa.binary()),
                      "dims": pa.array([cells.shape[1]], pa.int32()), "cells": pa.array([cells.T.tobytes()], pa.binary())})
@@ -52,6 +54,29 @@ def _blocks(vectors: DataFrame, n: int) -> DataFrame:
     return vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n))).groupBy("block").applyInArrow(_packed_block, BLOCK)
 
 
+def _is_large(x: np.ndarray, dims: int) -> np.ndarray:
+    """Vectors whose products with each other might not fit 64 bits."""
+    return np.abs(x).max(axis=0, initial=0) ** 2 * max(dims, 1) >= 2.0**62
+
+
+def best_with_large(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``best_of_block`` with components of any size. A query may come several
+    times, with its best among different candidates."""
+    dims = min(len(q), len(c))
+    q, c = q[:dims], c[:dims]
+    large_q, large_c = _is_large(q, dims), _is_large(c, dims)
+    yield from best_of_block(q_ids[~large_q], q[:, ~large_q], c_ids[~large_c], c[:, ~large_c], k)
+    whole = np.frompyfunc(int, 1, 1)
+    for asked, there in ((large_q, ~large_c), (np.ones_like(large_q), large_c)):
+        if asked.any() and there.any():
+            ids, columns = c_ids[there], whole(c[:, there])
+            for query, vector in zip(q_ids[asked], q[:, asked].T):
+                score = np.clip(whole(vector) @ columns, -(1 << 63), (1 << 63) - 1).astype(np.int64)
+                # Ascending by the score's complement, since the smallest number has no negative.
+                best = [i for i in np.lexsort((ids, ~score)) if ids[i] != query][:k]
+                yield int(query), ids[best], score[best]
+
+
 def best_of_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query the ``k`` best candidates and their scores; ``q`` and ``c``
     have a row per dimension."""
@@ -93,9 +118,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                cells = lambda p: np.frombuffer(row[f"{p}cells"], np.int32).reshape(row[f"{p}dims"], -1)
+                cells = lambda p: np.frombuffer(row[f"{p}cells"], np.float64).reshape(row[f"{p}dims"], -1)
                 ids = lambda p: np.frombuffer(row[f"{p}ids"], np.int64)
-                for query, found, score in best_of_block(ids("q_"), cells("q_"), ids(""), cells(""), k):
+                for query, found, score in best_with_large(ids("q_"), cells("q_"), ids(""), cells(""), k):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(found), query)), pa.array(found), pa.array(score)], names=["query_id", "vec_id", "score"])
 

@@ -27,6 +27,23 @@ def test_nearest_equals_all_products(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_nearest_with_components_of_any_size(spark):
+    pick = random.Random(7)
+    sizes = [1.0, 2.0**15, 2.0**21, 2.0**40, 3e38]
+    rows = [(i, [pick.choice([-1.0, 0.5, 1.0]) * pick.choice(sizes[: 1 + i % 6]) for _ in range(5)]) for i in range(90)]
+    rows += [(i + 90, v) for i, v in rows[:9]]  # equal vectors
+    frame = spark.createDataFrame([(*r, 0, "own") for r in rows], "vec_id long, embedding array<float>, rank int, cells string")
+    found = nearest(scaled(frame), F.col("vec_id") % 20 == 0, k=6).collect()
+    whole = {r.vec_id: [int(64 * x) for x in r.embedding] for r in frame.collect()}
+    held = lambda score: max(-(1 << 63), min((1 << 63) - 1, score))
+    expected = set()
+    for q in range(0, 99, 20):
+        scores = sorted((-held(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in whole.items() if i != q)[:6]
+        expected |= {(q, rank, i, -score) for rank, (score, i) in enumerate(scores, 1)}
+    assert {tuple(r) for r in found} == expected
+    assert nearest(scaled(frame.limit(0)), F.col("vec_id") % 20 == 0).collect() == []
+
+
 def test_classifier_on_held_out_documents(spark):
     pick = random.Random(3)
     junk = lambda: " ".join(pick.choice(["buy", "now", "win"]) + "***" for _ in range(50))
