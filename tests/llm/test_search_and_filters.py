@@ -56,6 +56,26 @@ def test_classifier_on_held_out_documents(spark):
     assert len(scores) == 601 and sum(right) / len(right) > 0.95
 
 
+def test_one_view_teaches_the_other_words_without_labels(spark):
+    pick = random.Random(5)
+    text = lambda words: " ".join(pick.choice(words) for _ in range(30))
+    known, new = {0: ["win", "cash"], 1: ["sea", "hill"]}, {0: ["prize", "bonus"], 1: ["wood", "lake"]}
+    docs = [(i, text(known[i % 2]), f"site {i % 2}", "en") for i in range(400)]
+    docs += [(i, text(new[i % 2]), f"site {i % 2}", "en") for i in range(400, 1200)]
+    docs += [(i, text(new[i % 2]), "elsewhere", "en") for i in range(1200, 1260)]
+    schema = "doc_id long, text string, source string, lang string"
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)] + [(None, 1), (5000, 0)], "doc_id long, quality int")
+    scores = classified(spark.createDataFrame(docs, schema), labels, ("quality",)).collect()
+    assert len(scores) == len(docs) and all((r.quality >= 0.5) == (r.doc_id % 2 == 1) for r in scores)
+
+
+def test_classifier_without_labels_or_documents(spark):
+    docs = spark.createDataFrame([(1, "a b", None, None), (2, None, "s", "en"), (2, None, "s", "en")], "doc_id long, text string, source string, lang string")
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert [tuple(r) for r in classified(docs, none).orderBy("doc_id").collect()] == [(1, 0.5, 0.5), (2, 0.5, 0.5), (2, 0.5, 0.5)]
+    assert classified(docs.limit(0), none).collect() == []
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.date(2024, 1, n)
     entries = [("Bad.example.com", day(5), "block"), ("bad.example.com", day(10), "allow"), ("bad.example.com", day(20), "block"),
