@@ -25,10 +25,10 @@ def approx_buyers_by_month(t: Tables, relative_error: float = 0.01) -> DataFrame
 def invoice_values(t: Tables) -> DataFrame:
     """Value of every sales invoice with at least one priced line:
     sum of qty x current sale price, with its sale year."""
-    lines = sales_lines(t).withColumn("year", F.year("sale_date"))
     prices = books(t).select("book_id", F.col("sale_price").alias("_price"))
-    priced = lines.join(prices, "book_id", "left").withColumn("_amount", amount("qty", "_price"))
-    return (priced.groupBy("year", "sale_id").agg(F.sum("_amount").alias("value"))
+    # Priced first, the lines stay together by invoice from the header join on.
+    lines = sales_lines(t.with_table("sale_details", t.sale_details.join(prices, "book_id", "left")))
+    return (lines.groupBy(F.year("sale_date").alias("year"), "sale_id").agg(F.sum(amount("qty", "_price")).alias("value"))
             .where(F.col("value").isNotNull()))
 
 

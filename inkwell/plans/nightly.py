@@ -12,6 +12,7 @@ between the two halves; the reports are committed together afterwards.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -32,36 +33,46 @@ RAW = ("book_catalog", "sale_headers", "sale_details", "purchase_headers", "purc
        "supplier_list", "staff", "publisher_list")
 
 
-# Invoice tables staged bucketed by their invoice id, and whether their exact
-# repeats are dropped while staging (every job drops them from lines anyway).
+# Invoice tables staged bucketed by their invoice id. Headers and their lines
+# are joined, so they share a number of buckets.
 STAGED = {
-    "sale_headers": ("sale_id", False),
-    "sale_details": ("sale_id", True),
-    "purchase_headers": ("purchase_id", False),
-    "purchase_details": ("purchase_id", True),
+    "sale_id": ("sale_headers", "sale_details"),
+    "purchase_id": ("purchase_headers", "purchase_details"),
 }
+#: Lines in a bucket, some 100 MB of them in memory.
+BUCKET_ROWS = 4_000_000
 
 
-def stage_inputs(raw: Tables, folder: str, buckets: int) -> Tables:
+def bucket_count(lines: DataFrame) -> int:
+    """Buckets for invoice lines: one per ``BUCKET_ROWS``, and at least as many
+    as the session has shuffle partitions. Parquet footers give the row count."""
+    return max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(lines.count() / BUCKET_ROWS))
+
+
+def stage_inputs(raw: Tables, folder: str, buckets: int | None = None) -> tuple[Tables, list[str]]:
     """The bundle with its invoice tables written bucketed by invoice id into
-    ``folder`` (one external table each in the session catalog). Repartitioning
-    on the bucket column first makes one file per bucket."""
+    ``folder``, and the names of the external tables that this defines in the
+    session catalog. Lines are dealt to their buckets first and lose their
+    exact repeats there, so they are shuffled once; each bucket is one file."""
     spark = raw.spark
     token = uuid.uuid4().hex[:12]
+    counts = {key: buckets or bucket_count(raw.table(lines)) for key, (_, lines) in STAGED.items()}
 
-    def stage(item: tuple[str, tuple[str, bool]]) -> tuple[str, str]:
-        name, (key, dedupe) = item
-        df = distinct_rows(raw.table(name), name) if dedupe else raw.table(name)
+    def stage(item: tuple[str, str]) -> tuple[str, str]:
+        key, name = item
+        df = raw.table(name).repartition(counts[key], key)
+        if name == STAGED[key][1]:
+            df = distinct_rows(df, name)
         table = f"staged_{name}_{token}"
-        (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(*KEYS[name])
-         .option("path", f"{folder}/{name}").saveAsTable(table))
+        df.write.bucketBy(counts[key], key).sortBy(*KEYS[name]).option("path", f"{folder}/{name}").saveAsTable(table)
         return name, table
 
-    staged = raw
-    with ThreadPoolExecutor(max_workers=len(STAGED)) as pool:
-        for name, table in pool.map(stage, STAGED.items()):
+    staged, defined = raw, []
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for name, table in pool.map(stage, [(key, name) for key, names in STAGED.items() for name in names]):
             staged = staged.with_table(name, spark.table(table))
-    return staged
+            defined.append(table)
+    return staged, defined
 
 
 def next_snapshot(t: Tables, year: int, month: int) -> dict[str, DataFrame]:
@@ -100,21 +111,23 @@ def nightly_refresh(spark: SparkSession, root: str, out: str, year: int, month:
                     as_of: dt.date, buckets: int | None = None) -> DataFrame:
     """Run the batch from the extracts under ``root`` into the store at
     ``out``; returns one row per written table with its row count.
-    ``buckets`` (default: the session's shuffle partitions) is the bucket
-    count of the staged invoice tables."""
+    ``buckets`` is the bucket count of the staged invoice tables, which
+    otherwise follows the number of lines. The staged tables' definitions are
+    dropped at the end; their files stay in the store's folder."""
     raw = Tables({name: read_table(spark, root, name, verify=True) for name in RAW}, spark=spark, root=root)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    staged = stage_inputs(raw, f"{out}/staging", buckets)
+    staged, defined = stage_inputs(raw, f"{out}/staging", buckets)
     store = SnapshotStore(spark, out)
     snapshot = next_snapshot(staged, year, month)
     version = store.commit(snapshot)
-    written = {name: store.read(name, version) for name in snapshot}
     fresh = staged
     for name in ("book_catalog", "sale_details", "sale_headers", "purchase_details", "customer_accounts"):
-        fresh = fresh.with_table(name, written[name])
-    report_version = store.commit(reports(fresh, as_of))
+        fresh = fresh.with_table(name, store.read(name, version))
+    written = reports(fresh, as_of)
+    report_version = store.commit(written)
+    for table in defined:
+        spark.sql(f"DROP TABLE {table}")
     summary = None
-    for v, names in ((version, snapshot), (report_version, reports(fresh, as_of))):
+    for v, names in ((version, snapshot), (report_version, written)):
         for name in names:
             part = store.read(name, v).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
                 F.lit(name).alias("table"), F.lit(v).alias("version"), "rows")

@@ -22,6 +22,8 @@ def post_purchase_invoice(store: SnapshotStore, t: Tables, header: DataFrame, li
     purchase_id already exists, or a line belongs to no header of the
     invoice, or a line key repeats. Only the new rows are written; readers of
     the store see both tables change at the same commit or not at all.
+    Ids are checked against what is committed when the call begins, so a store
+    takes postings from one writer at a time.
     """
     current = store.read("purchase_headers", base=t.purchase_headers)
     new_headers = insert_rows(t.purchase_headers.limit(0), header)

@@ -86,3 +86,17 @@ def test_nightly_batch_writes_what_the_single_jobs_compute(spark, sf_small):
     headers = M.maintain_invoice_item_counts(t, t.sale_header_changes, t.sale_detail_changes)
     assert _sorted(store.read("sale_headers")) == _sorted(headers)
     assert summary["sale_headers"] == headers.count()
+    assert not [table for table in spark.catalog.listTables() if table.name.startswith("staged_")]
+
+
+def test_staged_tables_hold_each_line_once_in_buckets_that_need_no_shuffle(spark, odd_dir):
+    raw = Tables.load(spark, odd_dir)
+    staged, defined = N.stage_inputs(raw, tempfile.mkdtemp(prefix="inkwell-staged-"))
+    try:
+        assert _sorted(staged.sale_details.select("sale_id", "line_no")) == _sorted(raw.sale_details.select("sale_id", "line_no").distinct())
+        assert staged.sale_headers.count() == raw.sale_headers.count()
+        joined = staged.sale_details.hint("merge").join(staged.sale_headers, "sale_id")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for table in defined:
+            spark.sql(f"DROP TABLE {table}")
