@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.batches import text_slices
 from inkwell.llm.components import components
+from inkwell.llm.membership import may_match
 from inkwell.llm.rows import packed, read_table, unpacked
 from inkwell.llm.text_hash import mixed, shingle_sets
 from inkwell.plans.workspace import checkpointed
@@ -195,16 +196,16 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with its own columns. Of rows
     that repeat an id and its text, one stays.
 
-    Whole rows are shuffled once, to meet their verdicts. Only those with a repeated
-    id are compared with each other."""
+    Only rows that may be dropped are shuffled, to meet their verdicts, and only those
+    with a repeated id are compared with each other."""
     verdicts = checkpointed(near_duplicates(docs).groupBy(F.col("doc_id").alias("id")).agg(
         F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows")), "near-verdicts")
     rows = packed(docs).withColumn("id", F.col("row.doc_id"))
-    single = rows.join(verdicts.where("kept AND rows = 1").select("id"), "id", "left_semi")
-    repeated = rows.join(verdicts.where("kept AND rows > 1").select("id"), "id", "left_semi")
-    unnamed = rows.where("id IS NULL")
-    once = repeated.unionByName(unnamed).withColumn("digest", F.sha2("row.text", 256)).dropDuplicates(["id", "digest"])
-    return unpacked(single.select("row").union(once.select("row")))
+    open_ids = verdicts.where("id IS NOT NULL AND NOT (kept AND rows = 1)").select("id")
+    in_doubt = F.col("id").isNull() | may_match(open_ids, F.col("id"))
+    doubtful = rows.where(in_doubt).join(verdicts, "id", "left").where("kept OR id IS NULL")
+    once = doubtful.where("rows > 1 OR id IS NULL").withColumn("digest", F.sha2("row.text", 256)).dropDuplicates(["id", "digest"])
+    return unpacked(rows.where(~in_doubt).select("row").union(doubtful.where("rows = 1").select("row")).union(once.select("row")))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -110,13 +110,14 @@ def judged(measures: DataFrame, limits: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns only.
 
-    Documents are written with their measures, so these are computed once and
-    never move in a shuffle: the limits are a row per group, which Spark sees
-    from the size of their table."""
+    Texts are measured once for the limits and again for the verdict, so whole
+    documents are neither written in between nor moved in a shuffle: the limits are
+    a row per group, which Spark sees from the size of their table."""
     rows = packed(docs).withColumns({"lang": F.col("row.lang"), "source": F.col("row.source")})
-    measures = checkpointed(measured(rows, F.col("row.text")), "quality-measures")
-    limits = checkpointed(group_limits(measures.drop("row")), "quality-limits")
-    return unpacked(judged(measures, limits).where("kept"))
+    measures = measured(rows, F.col("row.text"))
+    limits = checkpointed(group_limits(checkpointed(measures.drop("row"), "quality-measures")), "quality-limits")
+    # As one condition on both sides of the join: a part of it alone would be tested before, and measure texts twice.
+    return unpacked(judged(measures, limits).where(F.least("kept", F.lit(True))))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.batches import text_slices
+from inkwell.llm.membership import may_match
 from inkwell.llm.rows import packed, read_table, unpacked
 from inkwell.llm.text_hash import hashed_words, mixed, prefix_hashes, spans
 from inkwell.plans.workspace import checkpointed
@@ -262,17 +263,19 @@ def _without_words(text: str, ranges: list[dict], length: int) -> str:
 
 def deduplicated_texts(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """``docs`` with texts that have lost every passage of ``words`` words or more that
-    also stands elsewhere, with the white space after it. Other texts stay as they are."""
+    also stands elsewhere, with the white space after it. Other texts stay as they are,
+    and nearly all of them where they are."""
     length = words * WORD_BYTES
-    ranges = checkpointed(repeated_ranges(word_codes(docs), length), "passage-ranges").groupBy("doc_id").agg(
-        F.collect_list(F.struct("lo", "hi")).alias("ranges"))
+    found = checkpointed(repeated_ranges(word_codes(docs), length), "passage-ranges")
+    ranges = found.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("ranges"))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
         return pa.array([None if t is None else _without_words(t, r, length) for t, r in zip(texts.to_pylist(), found.to_pylist())], pa.string())
 
     row = F.col("row")
-    joined = packed(docs).join(ranges, row["doc_id"] == ranges["doc_id"], "left")
+    may_lose = F.coalesce(may_match(found.select("doc_id"), row["doc_id"]), F.lit(False))
+    joined = packed(docs).where(may_lose).join(ranges, row["doc_id"] == ranges["doc_id"], "left")
     # Only texts that lose something are sent to Python.
     left = joined.select("row", F.col("ranges").isNotNull().alias("is_cut"), cut(F.when(F.col("ranges").isNotNull(), row["text"]), F.col("ranges")).alias("left"))
     text = F.when(F.col("is_cut"), F.col("left")).otherwise(row["text"])
@@ -280,7 +283,7 @@ def deduplicated_texts(docs: DataFrame, words: int = WORDS) -> DataFrame:
     if "n_chars" in docs.columns:
         size = F.length("left").cast(docs.schema["n_chars"].dataType)
         changed = changed.withField("n_chars", F.when(F.col("is_cut"), size).otherwise(row["n_chars"]))
-    return unpacked(left.select(changed.alias("row")))
+    return unpacked(packed(docs).where(~may_lose).union(left.select(changed.alias("row"))))
 
 
 def passage_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -175,3 +175,20 @@ def test_pipeline_keeps_the_text_of_a_row_delivered_twice(spark, docs):
         rows = corpus_pipeline.checkpointed(stage(spark, rows, docs), "test")
     assert {r.text for r in rows.where("doc_id = 50").collect()} == {text}
     assert all(r.exact for r in corpus_pipeline.STAGES[-1][1](spark, rows, docs).collect())
+
+
+def test_good_documents_are_those_with_a_good_verdict(spark, docs):
+    table = spark.read.parquet(f"{docs}/documents.parquet")
+    verdicts = {r.doc_id: r.kept for r in quality_rules.quality_verdicts(spark, docs).collect()}
+    good = quality_rules.good_documents(table)
+    assert good.columns == table.columns
+    assert sorted(map(tuple, good.collect()), key=str) == sorted((tuple(r) for r in table.collect() if verdicts[r.doc_id]), key=str)
+
+
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    pick = random.Random(3)
+    text = lambda: " ".join("".join(pick.choices("aeioust", k=5)) for _ in range(40))
+    same, twice, unnamed = text(), text(), text()
+    rows = [(1, same), (2, same), (3, twice), (3, twice), (4, None), (None, unnamed), (None, unnamed), (5, same), *[(i, text()) for i in range(10, 200)]]
+    left = near_duplicates.distinct_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, left.collect()), key=str) == sorted({r for r in rows if r[0] not in (2, 5)}, key=str)
