@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from inkwell.operators import facts
 from inkwell.plans import jobs
-from inkwell.sources.tables import TASK_SIZES, read_table
+from inkwell.sources.tables import TASK_SIZES, Tables, read_table
 
 REPORTS = (
     "book_pair_counts",
@@ -24,3 +27,8 @@ def test_settings_of_the_session_stay(spark, sf_small):
     session.conf.set("spark.sql.files.maxPartitionBytes", "3m")
     read_table(session, sf_small, "staff")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "3m"
+
+
+def test_sales_facts_read_the_lines_once(spark, sf_small, capsys):
+    facts.sales_facts(Tables.load(spark, sf_small)).explain()
+    assert len(re.findall(r"FileScan parquet \[sale_id[^]]*line_no", capsys.readouterr().out)) == 1
