@@ -110,6 +110,7 @@ def month_end_stock(t: Tables, first: DateLike, last: DateLike) -> DataFrame:
     rows = (
         grid.unionByName(moved(purchase_lines(t), "purchase_date", "units_purchased"), allowMissingColumns=True)
         .unionByName(moved(sales_lines(t), "sale_date", "units_sold"), allowMissingColumns=True)
+        .repartition("book_id")  # serves the sums by month and the order of months, so rows are shuffled once
         .groupBy("book_id", "month").agg(
             zero_if_null(F.sum("units_purchased")).alias("units_purchased"), zero_if_null(F.sum("units_sold")).alias("units_sold"),
             F.max("stock_qty").alias("stock_qty"), F.max("asked").alias("asked"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
-from inkwell.operators import facts
+from inkwell.operators import facts, stock
 from inkwell.plans import jobs
 from inkwell.sources.tables import TASK_SIZES, Tables, read_table
 
@@ -32,3 +33,9 @@ def test_settings_of_the_session_stay(spark, sf_small):
 def test_sales_facts_read_the_lines_once(spark, sf_small, capsys):
     facts.sales_facts(Tables.load(spark, sf_small)).explain()
     assert len(re.findall(r"FileScan parquet \[sale_id[^]]*line_no", capsys.readouterr().out)) == 1
+
+
+def test_month_end_stock_deals_its_rows_by_book_once(spark, sf_small, capsys):
+    stock.month_end_stock(Tables.load(spark, sf_small), dt.date(2011, 1, 1), dt.date(2016, 6, 1)).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan[: plan.index("Union")].replace("Exchange hashpartitioning(book_id", "", 1)
