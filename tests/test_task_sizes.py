@@ -14,6 +14,7 @@ from inkwell.sources.tables import TASK_SIZES, Tables, read_table
 REPORTS = (
     "book_pair_counts",
     "sql_list_report_functions",
+    "invoice_value_quantiles",
 )
 
 
