@@ -15,6 +15,7 @@ REPORTS = (
     "book_pair_counts",
     "sql_list_report_functions",
     "invoice_value_quantiles",
+    "yearly_stock_after_sales",
 )
 
 
