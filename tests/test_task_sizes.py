@@ -16,6 +16,7 @@ REPORTS = (
     "sql_list_report_functions",
     "invoice_value_quantiles",
     "yearly_stock_after_sales",
+    "yearly_stock_flow",
 )
 
 
