@@ -17,6 +17,7 @@ REPORTS = (
     "invoice_value_quantiles",
     "yearly_stock_after_sales",
     "yearly_stock_flow",
+    "daily_sales_series",
 )
 
 
