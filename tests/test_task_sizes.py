@@ -18,6 +18,7 @@ REPORTS = (
     "yearly_stock_after_sales",
     "yearly_stock_flow",
     "daily_sales_series",
+    "price_change_effect",
 )
 
 
