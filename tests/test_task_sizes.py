@@ -19,6 +19,7 @@ REPORTS = (
     "yearly_stock_flow",
     "daily_sales_series",
     "price_change_effect",
+    "revenue_at_sale_date_prices",
 )
 
 
