@@ -20,6 +20,7 @@ REPORTS = (
     "daily_sales_series",
     "price_change_effect",
     "revenue_at_sale_date_prices",
+    "customer_segments",
 )
 
 
