@@ -21,6 +21,7 @@ REPORTS = (
     "price_change_effect",
     "revenue_at_sale_date_prices",
     "customer_segments",
+    "stock_count_reconciliation",
 )
 
 
