@@ -22,6 +22,7 @@ REPORTS = (
     "revenue_at_sale_date_prices",
     "customer_segments",
     "stock_count_reconciliation",
+    "customer_invoice_totals",
 )
 
 
