@@ -23,6 +23,7 @@ REPORTS = (
     "customer_segments",
     "stock_count_reconciliation",
     "customer_invoice_totals",
+    "stale_books_strict",
 )
 
 
