@@ -24,6 +24,7 @@ REPORTS = (
     "stock_count_reconciliation",
     "customer_invoice_totals",
     "stale_books_strict",
+    "book_sales_trend",
 )
 
 
