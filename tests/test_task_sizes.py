@@ -25,6 +25,7 @@ REPORTS = (
     "customer_invoice_totals",
     "stale_books_strict",
     "book_sales_trend",
+    "monthly_book_units",
 )
 
 
