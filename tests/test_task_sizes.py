@@ -26,6 +26,7 @@ REPORTS = (
     "stale_books_strict",
     "book_sales_trend",
     "monthly_book_units",
+    "top_books_each_month",
 )
 
 
