@@ -27,6 +27,7 @@ REPORTS = (
     "book_sales_trend",
     "monthly_book_units",
     "top_books_each_month",
+    "yearly_summary",
 )
 
 
