@@ -67,7 +67,9 @@ def test_added_columns_last_and_copy_nothing(spark, sf_small):
     first = jobs.add_derived_columns(spark, sf_small)
     again = jobs.add_derived_columns(spark, sf_small)
     assert len(parts()) == before and first.schema == again.schema
-    named = [t.name for t in spark.catalog.listTables() if t.name.startswith("supplier_list_")]
+    own = [f"{sf_small}/supplier_list.parquet"]  # the session may hold definitions of other folders' tables too
+    named = [t.name for t in spark.catalog.listTables() if t.name.startswith("supplier_list_")
+             and [f.removeprefix("file://") for f in spark.table(t.name).inputFiles()] == own]
     assert len(named) == 1 and tables - {named[0]} == {t.name for t in spark.catalog.listTables()} - {named[0]}
     assert {"total_units", "total_amount"} <= set(spark.table(named[0]).columns) and spark.table(named[0]).count() == first.count()
 
